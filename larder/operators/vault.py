@@ -79,6 +79,8 @@ def load_scd2(
         prior = target.where(F.col("end_dt") == open_end()).select(
             *keys, *values, "start_dt", F.lit(True).alias("_prior")
         )
+        # A version opened at the same load time is rewritten by the later write.
+        prior = prior.join(incoming.select(*keys, "start_dt"), [*keys, "start_dt"], "left_anti")
         incoming = prior.unionByName(incoming)
     w = Window.partitionBy(*keys).orderBy(F.col("start_dt"), F.col("_prior").desc())
     same = F.lit(True)

@@ -49,11 +49,16 @@ class OrderWarehouse:
 
     # -- staging -----------------------------------------------------------------------------
 
+    @cached_property
+    def decoded(self) -> DataFrame:
+        """Every message parsed once; validation reads it four times (ids, items, rows)."""
+        return S.decode(self.messages).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def assessed(self) -> DataFrame:
         """Every message, decoded, validated and enriched (kept in memory or on disk, since
-        most tables read it)."""
-        df = S.assess(S.decode(self.messages), self.user_docs, self.restaurant_docs)
+        most tables read it; a lost copy is recomputed from its lineage)."""
+        df = S.assess(self.decoded, self.user_docs, self.restaurant_docs)
         return df.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
@@ -116,7 +121,7 @@ class OrderWarehouse:
 
     @cached_property
     def feed(self) -> DataFrame:
-        return V.vault_feed(self.accepted)
+        return V.vault_feed(self.accepted).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def vault_rows(self) -> dict[str, DataFrame]:
