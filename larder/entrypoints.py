@@ -361,8 +361,11 @@ def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vault_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark import StorageLevel
+
     wh = warehouse(spark, data_dir)
-    tables = {name: wh.table(name) for name in ALL_TABLES}
+    # Each table feeds several checks (and hubs are referenced by many), so compute it once.
+    tables = {name: wh.table(name).persist(StorageLevel.MEMORY_AND_DISK) for name in ALL_TABLES}
     return Q.warehouse_violations(tables)
 
 

@@ -107,9 +107,8 @@ def menu_category_changes(restaurant_docs: DataFrame) -> DataFrame:
         F.max(F.struct("pos", "category")).alias("_e")
     ).select("doc_key", "saved_at", "doc", "product_id", F.col("_e.category").alias("category"))
     w = Window.partitionBy("doc_key", "product_id").orderBy("saved_at", "doc")
-    prev = F.lag("category").over(w)
-    first = F.lag("saved_at").over(w).isNull()
-    return last.withColumn("old_category", prev).where(~first & ~prev.eqNullSafe(F.col("category"))).select(
+    marked = last.withColumn("old_category", F.lag("category").over(w)).withColumn("_first", F.lag("saved_at").over(w).isNull())
+    return marked.where(~F.col("_first") & ~F.col("old_category").eqNullSafe(F.col("category"))).select(
         F.col("doc_key").alias("restaurant_id"), "product_id", F.col("saved_at").alias("changed_at"), "old_category", F.col("category").alias("new_category")
     )
 
@@ -252,10 +251,13 @@ def status_timeline_anomalies(s_order_status: DataFrame) -> DataFrame:
     inverted = rows.where(F.col("end_dt") < F.col("start_dt")).withColumn("anomaly", F.lit("inverted"))
     ok = rows.where(F.col("end_dt") >= F.col("start_dt"))
     w = Window.partitionBy("order_id").orderBy("start_dt", "end_dt")
-    prev_max_end = F.max("end_dt").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    next_start = F.lead("start_dt").over(w)
-    overlap = ok.where((prev_max_end >= F.col("start_dt")) | (next_start <= F.col("end_dt"))).withColumn(
-        "anomaly", F.lit("overlap")
+    marked = ok.withColumn("_prev_max_end", F.max("end_dt").over(w.rowsBetween(Window.unboundedPreceding, -1))).withColumn(
+        "_next_start", F.lead("start_dt").over(w)
+    )
+    overlap = (
+        marked.where((F.col("_prev_max_end") >= F.col("start_dt")) | (F.col("_next_start") <= F.col("end_dt")))
+        .drop("_prev_max_end", "_next_start")
+        .withColumn("anomaly", F.lit("overlap"))
     )
     return inverted.unionByName(overlap)
 
