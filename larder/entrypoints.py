@@ -79,16 +79,20 @@ def upsert_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse(spark, data_dir).staging_changes().select("batch_day", "object_id", "action", "sent_dttm")
 
 
+def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warehouse(spark, data_dir).staged_typed()
+
+
 def order_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.order_headers(stage_orders(spark, data_dir))
+    return O.headers(_typed(spark, data_dir))
 
 
 def order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.order_items(stage_orders(spark, data_dir))
+    return O.items(_typed(spark, data_dir))
 
 
 def order_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return O.order_statuses(stage_orders(spark, data_dir))
+    return O.statuses(_typed(spark, data_dir))
 
 
 # -- vault ------------------------------------------------------------------------------------
@@ -260,8 +264,8 @@ def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heavy_hitter_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = stage_orders(spark, data_dir)
-    return R.heavy_hitter_products(O.order_headers(staged), O.order_items(staged))
+    typed = _typed(spark, data_dir)
+    return R.heavy_hitter_products(O.headers(typed), O.items(typed))
 
 
 def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,8 +285,8 @@ def cancellation_rate_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_share_by_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = stage_orders(spark, data_dir)
-    return R.category_share_by_restaurant(O.order_headers(staged), O.order_items(staged))
+    typed = _typed(spark, data_dir)
+    return R.category_share_by_restaurant(O.headers(typed), O.items(typed))
 
 
 def daily_restaurant_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,8 +294,8 @@ def daily_restaurant_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = stage_orders(spark, data_dir)
-    return R.delivery_time_stats(O.order_headers(staged), O.order_statuses(staged))
+    typed = _typed(spark, data_dir)
+    return R.delivery_time_stats(O.headers(typed), O.statuses(typed))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,8 +334,8 @@ def order_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restaurant_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    staged = stage_orders(spark, data_dir)
-    return R.restaurant_top_products(O.order_headers(staged), O.order_items(staged))
+    typed = _typed(spark, data_dir)
+    return R.restaurant_top_products(O.headers(typed), O.items(typed))
 
 
 def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +349,7 @@ def product_rename_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_product_popularity(spark: SparkSession, data_dir: str, as_of: str = END_OF_DATA) -> DataFrame:
     wh = warehouse(spark, data_dir)
     v = _vault_dict(wh)
-    rest = O.order_headers(wh.stage_orders()).select("order_id", "restaurant_id")
+    rest = O.headers(wh.staged_typed()).select("order_id", "restaurant_id")
     return R.restaurant_product_popularity(v["l_order_user"], v["s_order_status"], v["l_order_product"], v["s_product_names"], rest, ts_literal(as_of))
 
 

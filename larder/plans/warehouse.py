@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from larder.functions.columns import LOAD_SRC
 from larder.operators.vault import latest_write
 from larder.plans import marts as M
+from larder.plans import orders as O
 from larder.plans import staging as S
 from larder.plans import vault as V
 
@@ -80,6 +81,13 @@ class OrderWarehouse:
         kept = self.staged_orders.join(latest.select("object_id"), "object_id", "left_anti")
         return kept.select("object_id", "payload", "object_type", "sent_dttm").unionByName(new_rows)
 
+    def staged_typed(self) -> DataFrame:
+        """The staging table in typed form: typed columns of the winning messages, and the
+        initial rows parsed from their payloads."""
+        latest = latest_write(self.accepted, ["object_id"], [F.col("seq")])
+        kept = self.staged_orders.join(latest.select("object_id"), "object_id", "left_anti")
+        return O.typed_orders(kept).unionByName(O.typed_from_messages(latest))
+
     def staging_changes(self) -> DataFrame:
         """Per batch, the staging rows the upsert inserted or changed: batch_day, load_ts,
         object_id, action, sent_dttm."""
