@@ -503,3 +503,14 @@ def stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging, vault and marts chained in one stream; row counts of all tables."""
     store, _ = _run_order_stream(spark, data_dir, ("staging", "vault", "marts"))
     return _row_counts(store, ["order_events"] + V.VAULT_TABLES + ["user_product_counters", "user_category_counters"])
+
+
+def quarantine_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per arrival day and reason, next to the day's message count, to watch
+    the quality of the feed over time."""
+    wh = warehouse(spark, data_dir)
+    per_day = wh.messages.groupBy("batch_day").agg(F.count(F.lit(1)).alias("messages"))
+    rejected = wh.quarantine().groupBy("batch_day", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+    return rejected.join(per_day, "batch_day").select(
+        "batch_day", "reason", "rejected", "messages", (F.col("rejected") / F.col("messages")).alias("share")
+    )

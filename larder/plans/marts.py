@@ -160,60 +160,64 @@ def _sweep(ranges: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
     return events.withColumn("level", F.sum("delta").over(w)).where(F.col("_point") == 1).select(*keys, "t", "level")
 
 
-def mart_history(
+def category_mart_history(
     affected: DataFrame,
     status_writes: DataFrame,
     l_order_user: DataFrame,
     l_order_product: DataFrame,
     l_product_category: DataFrame,
-    s_product_names: DataFrame,
-) -> tuple[DataFrame, DataFrame]:
-    """Every write of both marts over all batches: (product writes, category writes).
+) -> DataFrame:
+    """Every write of the category mart over all batches: user_id, category_name, load_ts,
+    order_cnt, one row wherever a batch's recount of a refreshed user has the row.
 
     `affected` has user_id and load_ts (one row per batch and refreshed user); link tables
-    carry load_dt; `status_writes` has every status row written per batch. Product writes:
-    user_id, product_id, load_ts, product_name, order_cnt. Category writes: user_id,
-    category_name, load_ts, order_cnt. A write happens where the recount has the row."""
-    ranges = closed_write_ranges(status_writes)
+    carry load_dt; `status_writes` has every status row written per batch. Orders count once
+    per category, so each order's CLOSED ranges are merged first."""
+    merged = merge_ranges(closed_write_ranges(status_writes), ["order_id"])
     ou = l_order_user.select("order_id", "user_id", F.col("load_dt").alias("lu"))
     points = affected.select("user_id", F.col("load_ts").alias("t")).distinct()
-
-    # Categories: distinct orders, so merge each order's ranges first.
-    merged = merge_ranges(ranges, ["order_id"])
     op = l_order_product.select("order_id", "product_id", F.col("load_dt").alias("lop"))
     pc = l_product_category.select("product_id", "category_name", F.col("load_dt").alias("lpc"))
-    order_cat = (
-        op.join(pc, "product_id")
-        .groupBy("order_id", "category_name")
-        .agg(F.min(F.greatest("lop", "lpc")).alias("lc"))
-    )
-    cat_ranges = (
+    # The first load time at which the order reaches the category through some product.
+    order_cat = op.join(pc, "product_id").groupBy("order_id", "category_name").agg(F.min(F.greatest("lop", "lpc")).alias("lc"))
+    ranges = (
         ou.join(merged, "order_id")
         .join(order_cat, "order_id")
         .select("user_id", "category_name", F.greatest("lo", "lu", "lc").alias("lo"), "hi")
         .where(F.col("lo") < F.col("hi"))
     )
-    cat_keys = cat_ranges.select("user_id", "category_name").distinct()
-    cat_points = cat_keys.join(points, "user_id")
-    cat_writes = (
-        _sweep(cat_ranges, cat_points, ["user_id", "category_name"])
+    keyed_points = ranges.select("user_id", "category_name").distinct().join(points, "user_id")
+    return (
+        _sweep(ranges, keyed_points, ["user_id", "category_name"])
         .where(F.col("level") >= 1)
         .select("user_id", "category_name", F.col("t").alias("load_ts"), F.col("level").cast("bigint").alias("order_cnt"))
     )
 
-    # Products: every valid CLOSED row counts.
+
+def product_mart_history(
+    affected: DataFrame,
+    status_writes: DataFrame,
+    l_order_user: DataFrame,
+    l_order_product: DataFrame,
+    s_product_names: DataFrame,
+) -> DataFrame:
+    """Every write of the product mart over all batches: user_id, product_id, load_ts,
+    product_name (valid at that load time), order_cnt. Every valid CLOSED row counts."""
+    ranges = closed_write_ranges(status_writes)
+    ou = l_order_user.select("order_id", "user_id", F.col("load_dt").alias("lu"))
+    points = affected.select("user_id", F.col("load_ts").alias("t")).distinct()
+    op = l_order_product.select("order_id", "product_id", F.col("load_dt").alias("lop"))
     prod_ranges = (
         ou.join(ranges, "order_id")
         .join(op, "order_id")
         .select("user_id", "product_id", F.greatest("lo", "lu", "lop").alias("lo"), "hi")
         .where(F.col("lo") < F.col("hi"))
     )
-    prod_keys = prod_ranges.select("user_id", "product_id").distinct()
-    prod_points = prod_keys.join(points, "user_id")
-    prod_counts = _sweep(prod_ranges, prod_points, ["user_id", "product_id"]).where(F.col("level") >= 1)
+    keyed_points = prod_ranges.select("user_id", "product_id").distinct().join(points, "user_id")
+    counts = _sweep(prod_ranges, keyed_points, ["user_id", "product_id"]).where(F.col("level") >= 1)
     names = s_product_names.select("product_id", "productname", "start_dt", "end_dt")
-    prod_writes = join_as_of(
-        prod_counts.select("user_id", "product_id", F.col("t").alias("load_ts"), "level"), names, "product_id", F.col("_r.load_ts")
+    return join_as_of(
+        counts.select("user_id", "product_id", F.col("t").alias("load_ts"), "level"), names, "product_id", F.col("_r.load_ts")
     ).select(
         "user_id",
         "product_id",
@@ -221,7 +225,21 @@ def mart_history(
         F.col("productname").alias("product_name"),
         F.col("level").cast("bigint").alias("order_cnt"),
     )
-    return prod_writes, cat_writes
+
+
+def mart_history(
+    affected: DataFrame,
+    status_writes: DataFrame,
+    l_order_user: DataFrame,
+    l_order_product: DataFrame,
+    l_product_category: DataFrame,
+    s_product_names: DataFrame,
+) -> tuple[DataFrame, DataFrame]:
+    """Writes of both marts over all batches: (product writes, category writes)."""
+    return (
+        product_mart_history(affected, status_writes, l_order_user, l_order_product, s_product_names),
+        category_mart_history(affected, status_writes, l_order_user, l_order_product, l_product_category),
+    )
 
 
 def final_from_writes(writes: DataFrame, keys: list[str]) -> DataFrame:

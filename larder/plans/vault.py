@@ -106,55 +106,74 @@ def _with_hub_meta(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
     return df.select(pk, *[c for c in df.columns], F.lit(LOAD_SRC).alias("load_src"))
 
 
+def load_table(name: str, feed: DataFrame, target: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
+    """Rows vault table `name` gains or changes when the fed batches are applied to `target`
+    (None: an empty table). Hubs and links only gain rows; satellites of names and cost gain
+    versions and close open ones; the status satellite upserts on (order_id, end_dt)."""
+    if items is None and name in ("h_product", "h_category", "l_order_product", "l_product_category", "l_product_restaurant", "s_product_names"):
+        items = feed_items(feed)
+    if name == "h_order":
+        return load_hub(target, feed, "order_id", carry=["order_dt"])
+    if name == "h_user":
+        return load_hub(target, feed.select("user_id", "load_ts"), "user_id")
+    if name == "h_product":
+        return load_hub(target, items.select("product_id", "load_ts"), "product_id")
+    if name == "h_restaurant":
+        return load_hub(target, feed.select("restaurant_id", "load_ts"), "restaurant_id")
+    if name == "h_category":
+        return load_hub(target, items.where(F.col("category_name").isNotNull()).select("category_name", "load_ts"), "category_name")
+    if name == "l_order_product":
+        return load_hub(target, items, ["order_id", "product_id"])
+    if name == "l_order_user":
+        return load_hub(target, feed, ["order_id", "user_id"])
+    if name == "l_product_category":
+        return load_hub(target, items.where(F.col("category_name").isNotNull()), ["product_id", "category_name"])
+    if name == "l_product_restaurant":
+        return load_hub(target, items, ["product_id", "restaurant_id"])
+    if name in SAT_SPECS:
+        # One value per key and batch: the fed row with the largest seq (then the last item).
+        if name == "s_order_cost":
+            rows = feed.select("order_id", "load_ts", "cost", "payment")
+        elif name == "s_user_names":
+            rows = latest_write(feed, ["user_id", "load_ts"], [F.col("seq")]).select(
+                "user_id", "load_ts", F.col("user_name").alias("username"), F.col("user_login").alias("userlogin")
+            )
+        elif name == "s_product_names":
+            rows = latest_write(items, ["product_id", "load_ts"], [F.col("seq"), F.col("position")]).select(
+                "product_id", "load_ts", "productname"
+            )
+        else:
+            rows = latest_write(feed, ["restaurant_id", "load_ts"], [F.col("seq")]).select(
+                "restaurant_id", "load_ts", F.col("restaurant_name").alias("restaurantname")
+            )
+        key, values = SAT_SPECS[name]
+        return load_scd2(target, rows, key, values)
+    if name == "s_order_status":
+        latest = latest_write(status_writes(feed), ["order_id", "end_dt"], [F.col("load_ts")])
+        return upsert_changes(
+            target, latest.select("order_id", "end_dt", "status", "start_dt"), ["order_id", "end_dt"], ["status", "start_dt"]
+        ).drop("action")
+    raise KeyError(name)
+
+
 def load_vault(feed: DataFrame, current: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
-    """Rows each vault table gains or changes when the fed batches are applied to `current`
-    (None: empty tables). Hubs and links only gain rows; satellites T1-T4 gain versions and
-    close open ones; the status satellite upserts on (order_id, end_dt)."""
+    """Rows each of the fourteen vault tables gains or changes (see `load_table`)."""
     cur = current or {}
     items = feed_items(feed)
-    out: dict[str, DataFrame] = {}
-
-    out["h_order"] = load_hub(cur.get("h_order"), feed, "order_id", carry=["order_dt"])
-    out["h_user"] = load_hub(cur.get("h_user"), feed.select("user_id", "load_ts"), "user_id")
-    out["h_product"] = load_hub(cur.get("h_product"), items.select("product_id", "load_ts"), "product_id")
-    out["h_restaurant"] = load_hub(cur.get("h_restaurant"), feed.select("restaurant_id", "load_ts"), "restaurant_id")
-    out["h_category"] = load_hub(
-        cur.get("h_category"), items.where(F.col("category_name").isNotNull()).select("category_name", "load_ts"), "category_name"
-    )
-    out["l_order_product"] = load_hub(cur.get("l_order_product"), items, ["order_id", "product_id"])
-    out["l_order_user"] = load_hub(cur.get("l_order_user"), feed, ["order_id", "user_id"])
-    out["l_product_category"] = load_hub(
-        cur.get("l_product_category"), items.where(F.col("category_name").isNotNull()), ["product_id", "category_name"]
-    )
-    out["l_product_restaurant"] = load_hub(cur.get("l_product_restaurant"), items, ["product_id", "restaurant_id"])
+    return {name: load_table(name, feed, cur.get(name), items) for name in VAULT_TABLES}
 
-    # One value per key and batch: the fed row with the largest seq (then the last item).
-    cost_rows = feed.select("order_id", "load_ts", "cost", "payment")
-    user_rows = latest_write(feed, ["user_id", "load_ts"], [F.col("seq")]).select(
-        "user_id", "load_ts", F.col("user_name").alias("username"), F.col("user_login").alias("userlogin")
-    )
-    product_rows = latest_write(items, ["product_id", "load_ts"], [F.col("seq"), F.col("position")]).select(
-        "product_id", "load_ts", "productname"
-    )
-    rest_rows = latest_write(feed, ["restaurant_id", "load_ts"], [F.col("seq")]).select(
-        "restaurant_id", "load_ts", F.col("restaurant_name").alias("restaurantname")
-    )
-    for table, rows in [
-        ("s_order_cost", cost_rows),
-        ("s_user_names", user_rows),
-        ("s_product_names", product_rows),
-        ("s_restaurant_names", rest_rows),
-    ]:
-        key, values = SAT_SPECS[table]
-        out[table] = load_scd2(cur.get(table), rows, key, values)
-
-    writes = status_writes(feed)
-    latest = latest_write(writes, ["order_id", "end_dt"], [F.col("load_ts")])
-    out["s_order_status"] = upsert_changes(
-        cur.get("s_order_status"), latest.select("order_id", "end_dt", "status", "start_dt"),
-        ["order_id", "end_dt"], ["status", "start_dt"],
-    ).drop("action")
-    return out
+
+class LazyTables(dict):
+    """A mapping that builds each table's plan only when it is first asked for."""
+
+    def __init__(self, build):
+        super().__init__()
+        self._build = build
+
+    def __missing__(self, name: str) -> DataFrame:
+        df = self._build(name)
+        self[name] = df
+        return df
 
 
 def finish_vault_rows(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:

@@ -133,7 +133,8 @@ class OrderWarehouse:
 
     @cached_property
     def vault_rows(self) -> dict[str, DataFrame]:
-        return V.load_vault(self.feed)
+        """Each vault table after all batches; a table's plan is built when first used."""
+        return V.LazyTables(lambda name: V.load_table(name, self.feed))
 
     @cached_property
     def status_writes(self) -> DataFrame:
@@ -160,23 +161,32 @@ class OrderWarehouse:
         return V.affected_users(self.closed_order_events())
 
     @cached_property
-    def mart_writes(self) -> tuple[DataFrame, DataFrame]:
-        return M.mart_history(
-            self.affected_users(),
-            self.status_writes,
-            self.vault_rows["l_order_user"],
-            self.vault_rows["l_order_product"],
-            self.vault_rows["l_product_category"],
-            self.vault_rows["s_product_names"],
+    def product_mart_writes(self) -> DataFrame:
+        """Every write of the product mart over all batches."""
+        v = self.vault_rows
+        return M.product_mart_history(
+            self.affected_users(), self.status_writes, v["l_order_user"], v["l_order_product"], v["s_product_names"]
+        )
+
+    @cached_property
+    def category_mart_writes(self) -> DataFrame:
+        """Every write of the category mart over all batches."""
+        v = self.vault_rows
+        return M.category_mart_history(
+            self.affected_users(), self.status_writes, v["l_order_user"], v["l_order_product"], v["l_product_category"]
         )
 
+    @property
+    def mart_writes(self) -> tuple[DataFrame, DataFrame]:
+        return self.product_mart_writes, self.category_mart_writes
+
     def user_product_counters(self) -> DataFrame:
-        return M.final_from_writes(self.mart_writes[0], ["user_id", "product_id"]).select(
+        return M.final_from_writes(self.product_mart_writes, ["user_id", "product_id"]).select(
             "user_id", "product_id", "product_name", "order_cnt"
         )
 
     def user_category_counters(self) -> DataFrame:
-        return M.final_from_writes(self.mart_writes[1], ["user_id", "category_name"]).select(
+        return M.final_from_writes(self.category_mart_writes, ["user_id", "category_name"]).select(
             "user_id", "category_name", "order_cnt"
         )
 
