@@ -354,7 +354,8 @@ def restaurant_product_popularity(spark: SparkSession, data_dir: str, as_of: str
 
 
 def ingest_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.ingest_hourly_summary(warehouse(spark, data_dir).assessed)
+    wh = warehouse(spark, data_dir)
+    return R.ingest_hourly_summary(wh.messages, wh.assessed)
 
 
 def table_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,11 +414,11 @@ def message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema("object_id bigint, value string").parquet(out)
 
 
-def _topic(spark: SparkSession, data_dir: str, max_per_batch: int) -> str:
+def _topic(spark: SparkSession, data_dir: str, max_per_batch: int, writers: int | None = None) -> str:
     from larder.sources.messages import write_topic
 
     topic = _scratch(spark, "topic")
-    write_topic(read_table(spark, data_dir, "order_messages"), topic, max_per_batch)
+    write_topic(read_table(spark, data_dir, "order_messages"), topic, max_per_batch, writers)
     return topic
 
 
@@ -426,6 +427,7 @@ def message_source(spark: SparkSession, data_dir: str, max_per_batch: int = 50)
     stopping once after the second micro-batch and resuming from the checkpoint; returns
     every message the stream delivered to its sink."""
     from larder.sources.messages import message_source as source
+    from larder.sources.messages import read_messages, write_messages
     from larder.streaming.jobs import SimulatedCrash
 
     topic = _topic(spark, data_dir, max_per_batch)
@@ -434,7 +436,7 @@ def message_source(spark: SparkSession, data_dir: str, max_per_batch: int = 50)
     state = {"stopped": False}
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_messages(batch, sink, batch_id)
         if batch_id == 1 and not state["stopped"]:
             state["stopped"] = True
             raise SimulatedCrash("stopped after micro-batch 1")
@@ -448,18 +450,16 @@ def message_source(spark: SparkSession, data_dir: str, max_per_batch: int = 50)
             break
         except Exception:
             continue
-    return spark.read.schema("seq bigint, value string, kafka_ts timestamp_ntz, batch_id bigint").parquet(sink).drop(
-        "batch_id"
-    )
+    return read_messages(spark, sink, "seq bigint, value string, kafka_ts timestamp_ntz")
 
 
-def _run_order_stream(spark: SparkSession, data_dir: str, stages, crash_after=None, max_per_batch: int = 2000):
+def _run_order_stream(spark: SparkSession, data_dir: str, stages, crash_after=None, max_per_batch: int = 50000):
     from larder.sources.messages import message_source as source
     from larder.sources.warehouse import TableStore
     from larder.streaming.jobs import OrderStream, run_until_drained
 
     t = read_inputs(spark, data_dir)
-    topic = _topic(spark, data_dir, max_per_batch)
+    topic = _topic(spark, data_dir, max_per_batch, writers=3)
     store = TableStore(spark, _scratch(spark, "warehouse"))
     job = OrderStream(store, t["user_docs"], t["restaurant_docs"], t["staged_orders"], stages, crash_after)
     run_until_drained(spark, lambda: source(spark, topic, max_per_batch), job, _scratch(spark, "ckpt"))

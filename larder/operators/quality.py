@@ -178,7 +178,7 @@ def rerun_last_batch(wh) -> DataFrame:
 
     # Staging: the batch's candidate per order against the stored row, payloads compared as JSON.
     staged = wh.stage_orders()
-    cand = latest_write(last_acc, ["object_id"], [F.col("seq")]).select(
+    cand = S.attach_documents(latest_write(last_acc, ["object_id"], [F.col("seq")]), wh.messages).select(
         "object_id", S.enriched_json().alias("payload"), F.lit("order").alias("object_type"), "sent_dttm"
     )
     staging_changes = upsert_changes(

@@ -172,9 +172,10 @@ def delivery_time_stats(headers: DataFrame, statuses: DataFrame) -> DataFrame:
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:
+    # Texts are grouped by their SHA-256 digest: the shuffle carries 32 bytes, not the text.
     return (
         messages.where(F.col("value").isNotNull() & (F.col("value") != ""))
-        .groupBy("value")
+        .groupBy(F.sha2(F.col("value"), 256).alias("_digest"))
         .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("first_seq", "last_seq", "copies")
@@ -383,15 +384,26 @@ def restaurant_product_popularity(
     )
 
 
-def ingest_hourly_summary(assessed: DataFrame) -> DataFrame:
-    w = Window.partitionBy("value").orderBy("seq")
-    repeat = F.when(F.col("value").isNotNull() & (F.row_number().over(w) > 1), 1)
-    rows = assessed.select(
-        F.date_trunc("hour", F.col("kafka_ts")).cast("timestamp_ntz").alias("hour"),
-        F.when(F.col("kind") == "other", 1).alias("_dropped"),
-        F.when(F.col("reason").isNotNull(), 1).alias("_rejected"),
-        F.when((F.col("kind") == "order") & F.col("reason").isNull(), 1).alias("_accepted"),
-        repeat.alias("_repeat"),
+def ingest_hourly_summary(messages: DataFrame, assessed: DataFrame) -> DataFrame:
+    """Per arrival hour: messages, dropped (not orders), rejected, accepted and repeats (text
+    seen before under a smaller seq). Texts are compared by their SHA-256 digest, so the
+    shuffle carries 32 bytes per message instead of the message."""
+    digest = F.sha2(F.col("value"), 256)
+    w = Window.partitionBy("_digest").orderBy("seq")
+    flagged = messages.where(F.col("value").isNotNull()).select("seq", digest.alias("_digest")).select(
+        "seq", (F.row_number().over(w) > 1).alias("_repeat")
+    )
+    rows = (
+        messages.select("seq", "kafka_ts")
+        .join(assessed.select("seq", "kind", "reason"), "seq")
+        .join(flagged, "seq", "left")
+        .select(
+            F.date_trunc("hour", F.col("kafka_ts")).cast("timestamp_ntz").alias("hour"),
+            F.when(F.col("kind") == "other", 1).alias("_dropped"),
+            F.when(F.col("reason").isNotNull(), 1).alias("_rejected"),
+            F.when((F.col("kind") == "order") & F.col("reason").isNull(), 1).alias("_accepted"),
+            F.when(F.col("_repeat"), 1).alias("_repeat"),
+        )
     )
     return rows.groupBy("hour").agg(
         F.count(F.lit(1)).alias("messages"),

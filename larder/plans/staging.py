@@ -97,6 +97,23 @@ def decode(messages: DataFrame, text_col: str = "value") -> DataFrame:
     )
 
 
+DOCUMENT_COLUMNS = ["value", "_v"]
+
+
+def slim(decoded: DataFrame) -> DataFrame:
+    """Decoded messages without the message text and its parsed document.
+
+    Validation, the vault and the marts need only the typed fields, which are a small part of
+    a message (free-text fields can be several KB), so this is what gets kept and shuffled."""
+    return decoded.drop(*DOCUMENT_COLUMNS)
+
+
+def attach_documents(rows: DataFrame, messages: DataFrame) -> DataFrame:
+    """Join the message text back to rows (by seq) and parse it, for the few outputs that
+    rebuild the JSON document."""
+    return rows.join(messages.select("seq", "value"), "seq").withColumn("_v", F.try_parse_json(F.col("value")))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every delivered message as a typed order envelope, marking unreadable and non-order rows."""
     d = decode(messages)

@@ -52,8 +52,9 @@ class OrderWarehouse:
 
     @cached_property
     def decoded(self) -> DataFrame:
-        """Every message parsed once; validation reads it four times (ids, items, rows)."""
-        return S.decode(self.messages).persist(StorageLevel.MEMORY_AND_DISK)
+        """Typed fields of every message, parsed once and kept (without the message text),
+        since validation reads them four times (user ids, restaurant ids, items, rows)."""
+        return S.slim(S.decode(self.messages)).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def assessed(self) -> DataFrame:
@@ -67,15 +68,16 @@ class OrderWarehouse:
         return S.accepted(self.assessed)
 
     def quarantine(self) -> DataFrame:
-        return S.rejected(self.assessed).select("seq", "value", "batch_day", F.col("reason"))
+        rejected = S.rejected(self.assessed).select("seq", "batch_day", "reason")
+        return rejected.join(self.messages.select("seq", "value"), "seq").select("seq", "value", "batch_day", "reason")
 
     def enriched_messages(self) -> DataFrame:
-        return self.accepted.select("seq", S.enriched_json().alias("value"))
+        return S.attach_documents(self.accepted, self.messages).select("seq", S.enriched_json().alias("value"))
 
     def stage_orders(self) -> DataFrame:
         """The staging table: last accepted message per order, else the initial row."""
         latest = latest_write(self.accepted, ["object_id"], [F.col("seq")])
-        new_rows = latest.select(
+        new_rows = S.attach_documents(latest, self.messages).select(
             "object_id", S.enriched_json().alias("payload"), F.lit("order").alias("object_type"), "sent_dttm"
         )
         kept = self.staged_orders.join(latest.select("object_id"), "object_id", "left_anti")
@@ -91,7 +93,7 @@ class OrderWarehouse:
     def staging_changes(self) -> DataFrame:
         """Per batch, the staging rows the upsert inserted or changed: batch_day, load_ts,
         object_id, action, sent_dttm."""
-        cand = latest_write(self.accepted, ["object_id", "load_ts"], [F.col("seq")]).select(
+        cand = S.attach_documents(latest_write(self.accepted, ["object_id", "load_ts"], [F.col("seq")]), self.messages).select(
             "object_id",
             "batch_day",
             "load_ts",

@@ -1,13 +1,17 @@
 """Warehouse tables stored as Parquet, one partition per load.
 
-Load N writes the rows it inserted or changed to partition `batch_id=N`, replacing that
-partition, and reads only partitions below N; so a retried load rewrites the same rows
-instead of adding more. A table's current state is the latest row per row identity.
+Load N writes the rows it inserted or changed to a new folder `batch_id=N/attempt=<stamp>`
+and reads only loads below N. When a load is retried (after a crash, even between two table
+writes) its new attempt supersedes the earlier one: readers keep only the latest attempt of
+each load, so a retry never adds rows and nothing is deleted. A table's current state is the
+latest row per row identity.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -84,13 +88,18 @@ class TableStore:
         return os.path.join(self.root, table)
 
     def _raw(self, table: str) -> DataFrame:
-        schema = T.StructType(SCHEMAS[table].fields + [T.StructField("batch_id", T.LongType())])
+        schema = T.StructType(
+            SCHEMAS[table].fields + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+        )
         path = self.path(table)
         try:
-            return self.spark.read.schema(schema).option("basePath", path).parquet(os.path.join(path, "batch_id=*"))
+            df = self.spark.read.schema(schema).option("basePath", path).parquet(os.path.join(path, "batch_id=*", "attempt=*"))
         except AnalysisException:
             # Nothing loaded yet: the table starts empty.
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).drop("attempt")
+        # One small row per load: the latest attempt of each (computed from partition values).
+        latest = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+        return df.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
     def read(self, table: str, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Current state of a table from loads below `before` (all loads when None).
@@ -108,7 +117,12 @@ class TableStore:
         return df.drop("batch_id")
 
     def write(self, table: str, rows: DataFrame, batch_id: int) -> None:
-        """Replace the partition of load `batch_id` with `rows`."""
+        """Write `rows` as a new attempt of load `batch_id`; it supersedes earlier attempts."""
         cols = [f.name for f in SCHEMAS[table].fields]
         out = rows.select(*[F.col(c).cast(SCHEMAS[table][c].dataType) for c in cols])
-        out.write.mode("overwrite").parquet(os.path.join(self.path(table), f"batch_id={batch_id}"))
+        out.write.parquet(os.path.join(self.path(table), f"batch_id={batch_id}", f"attempt={attempt_stamp()}"))
+
+
+def attempt_stamp() -> str:
+    """A new attempt name that sorts after every earlier one."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
