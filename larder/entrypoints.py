@@ -141,9 +141,18 @@ s_order_status = _vault("s_order_status")
 
 
 def load_vault(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vault job over all batches: rows of each of the fourteen tables."""
+    """The vault job over all batches: per table, its rows and its distinct surrogate keys
+    (equal when every business key has exactly one key)."""
     wh = warehouse(spark, data_dir)
-    parts = [wh.vault_table(t).groupBy().agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows") for t in V.VAULT_TABLES]
+    stored = V.finish_vault_rows({t: wh.vault_rows[t] for t in V.VAULT_TABLES})
+    parts = []
+    for t in V.VAULT_TABLES:
+        pk = stored[t].columns[0]
+        parts.append(
+            stored[t].agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(pk).alias("keys")).select(
+                F.lit(t).alias("table_name"), "rows", "keys"
+            )
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -144,10 +144,7 @@ class OrderWarehouse:
 
     def vault_table(self, name: str) -> DataFrame:
         """A vault table with business keys, as loaded after all batches."""
-        df = self.vault_rows[name]
-        if name.startswith("h_") or name.startswith("l_"):
-            return df.withColumn("load_src", F.lit(LOAD_SRC))
-        return df.withColumn("load_src", F.lit(LOAD_SRC))
+        return self.vault_rows[name].withColumn("load_src", F.lit(LOAD_SRC))
 
     def vault(self) -> dict[str, DataFrame]:
         return {name: self.vault_table(name) for name in V.VAULT_TABLES}
