@@ -19,11 +19,6 @@ def _closed(headers: DataFrame) -> DataFrame:
     return headers.where(F.col("final_status") == F.lit(CLOSED))
 
 
-def _with_scalar(df: DataFrame, scalar: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row (broadcast: its size is one row)."""
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(scalar.withColumn("_one", F.lit(1))), "_one").drop("_one")
-
-
 def approx_distinct_users_per_restaurant(headers: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (
         _closed(headers)
@@ -55,10 +50,9 @@ def heavy_hitter_products(headers: DataFrame, items: DataFrame, share: float = 0
         .groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("orders_est"))
     )
-    total = closed.agg(F.count(F.lit(1)).alias("_n"))
-    return _with_scalar(per_product, total).where(F.col("orders_est") >= F.lit(share) * F.col("_n")).select(
-        "product_id", "orders_est"
-    )
+    # The number of closed orders, as a scalar subquery evaluated once.
+    total = closed.agg(F.count(F.lit(1))).scalar()
+    return per_product.where(F.col("orders_est") >= F.lit(share) * total).select("product_id", "orders_est")
 
 
 def approx_daily_active_users(accepted: DataFrame, rsd: float = 0.01) -> DataFrame:
