@@ -69,3 +69,15 @@ def resolve_save_log(log: DataFrame, key: str = "doc_key", ts: str = "saved_at",
 def choose_at(intervals: DataFrame, as_of: Column, ts: str = "saved_at") -> DataFrame:
     """The save of each key that is valid at `as_of` (latest save not after it)."""
     return intervals.where((F.col(ts) <= as_of) & (F.col("valid_to").isNull() | (F.col("valid_to") > as_of)))
+
+
+# Intervals of the shared events table per user, stated in SQL (DuckDB dialect) for tests.
+EVENT_INTERVALS_SQL = """
+SELECT event_id, user_id, ts AS start_dt,
+       COALESCE(lead(ts) OVER (PARTITION BY user_id
+                               ORDER BY ts NULLS FIRST, event_id NULLS FIRST, event_type NULLS FIRST, value NULLS FIRST)
+                - INTERVAL 1 SECOND,
+                TIMESTAMP '4000-01-01 00:00:00') AS end_dt
+FROM events
+WHERE user_id IS NOT NULL AND ts IS NOT NULL
+"""

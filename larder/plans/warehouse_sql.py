@@ -8,6 +8,8 @@ batch against the vault as it stood then), so the tests can compare the two.
 
 from __future__ import annotations
 
+from larder.operators.temporal import EVENT_INTERVALS_SQL
+
 TIME_RE = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 
 # Messages validated and enriched, batched by UTC arrival day (load at the next midnight).
@@ -313,6 +315,7 @@ WHERE known AND saved_at <= TIMESTAMP '2024-04-01 00:00:00' AND (valid_to IS NUL
 
 # Query name -> SQL stating its result.
 QUERY_SQL = {
+    "event_intervals": EVENT_INTERVALS_SQL,
     "quarantine_messages": QUARANTINE_MESSAGES_SQL,
     "h_order": H_ORDER_SQL,
     "h_user": H_USER_SQL,

@@ -8,7 +8,7 @@ import decimal
 import duckdb
 
 
-def duckdb_rows(data_dir: str, sql: str, tables=("order_messages", "user_docs", "restaurant_docs", "staged_orders")):
+def duckdb_rows(data_dir: str, sql: str, tables=("order_messages", "user_docs", "restaurant_docs", "staged_orders", "events")):
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
