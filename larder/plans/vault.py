@@ -203,9 +203,9 @@ def merge_rows(current: DataFrame | None, changed: DataFrame, keys: list[str]) -
     return current.join(changed.select(*keys), keys, "left_anti").select(*cols).unionByName(changed.select(*cols))
 
 
-def closed_order_events(accepted: DataFrame, emitted_at: F.Column | None = None) -> DataFrame:
+def closed_order_events(accepted: DataFrame, emitted_at: F.Column | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """A slim event for every accepted message whose final status is CLOSED, repeats kept,
-    with the products in item order."""
+    with the products in item order. `carry` names extra columns to keep (such as the batch)."""
     sent = emitted_at if emitted_at is not None else F.current_timestamp()
     return accepted.where(F.col("final_status") == F.lit("CLOSED")).select(
         "seq",
@@ -218,6 +218,7 @@ def closed_order_events(accepted: DataFrame, emitted_at: F.Column | None = None)
         ).alias("products"),
         F.col("final_status"),
         F.date_format(sent, "yyyy-MM-dd HH:mm:ss.SSS").alias("sent_dttm"),
+        *carry,
     )
 
 

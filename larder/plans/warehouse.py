@@ -152,9 +152,7 @@ class OrderWarehouse:
     # -- events and marts --------------------------------------------------------------------
 
     def closed_order_events(self, emitted_at=None) -> DataFrame:
-        acc = self.accepted
-        events = V.closed_order_events(acc, emitted_at)
-        return events.join(acc.select("seq", "batch_day", "load_ts"), "seq")
+        return V.closed_order_events(self.accepted, emitted_at, carry=("batch_day", "load_ts"))
 
     def affected_users(self) -> DataFrame:
         return V.affected_users(self.closed_order_events())
