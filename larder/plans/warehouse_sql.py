@@ -313,6 +313,47 @@ CURRENT_USER_DOCS_SQL = "WITH " + ACCEPTED_MESSAGES_CTE + """
 SELECT doc_key AS user_id, name, login, saved_at FROM udv
 WHERE known AND saved_at <= TIMESTAMP '2024-04-01 00:00:00' AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-04-01 00:00:00')"""
 
+COUNT_ORDERS_BY_PRODUCT_SQL = "WITH " + VAULT_CTE + """,
+closed AS (SELECT order_id, count(*) AS closed_rows FROM s_order_status
+           WHERE status = 'CLOSED' AND start_dt <= TIMESTAMP '2024-04-01 00:00:00' AND TIMESTAMP '2024-04-01 00:00:00' <= end_dt
+           GROUP BY order_id),
+counts AS (SELECT ou.user_id, op.product_id, sum(c.closed_rows) AS order_cnt
+           FROM l_order_user ou JOIN closed c ON c.order_id = ou.order_id JOIN l_order_product op ON op.order_id = ou.order_id
+           GROUP BY ou.user_id, op.product_id)
+SELECT counts.user_id, counts.product_id, v.v1 AS product_name, counts.order_cnt
+FROM counts JOIN sat_versions v ON v.tbl = 's_product_names' AND v.k = counts.product_id
+ AND v.start_dt <= TIMESTAMP '2024-04-01 00:00:00' AND TIMESTAMP '2024-04-01 00:00:00' <= v.end_dt"""
+ORDER_COUNTERS_SQL = "WITH " + MART_CTE + """
+SELECT user_id, category_name, order_cnt,
+       row_number() OVER (PARTITION BY user_id ORDER BY order_cnt DESC, category_name) AS rank
+FROM user_category_counters"""
+PRODUCT_NAMES_AS_OF_SQL = "WITH " + VAULT_CTE + """
+SELECT op.order_id, op.product_id, v.v1 AS productname
+FROM l_order_product op JOIN sat_versions v ON v.tbl = 's_product_names' AND v.k = op.product_id
+ AND v.start_dt <= TIMESTAMP '2024-02-15 12:00:00' AND TIMESTAMP '2024-02-15 12:00:00' <= v.end_dt"""
+CURRENT_PRODUCT_NAMES_SQL = "WITH " + VAULT_CTE + """
+SELECT k AS product_id, v1 AS productname, start_dt FROM sat_versions
+WHERE tbl = 's_product_names' AND end_dt = TIMESTAMP '4000-01-01 00:00:00'"""
+ENRICH_ORDERS_SQL = "WITH " + ACCEPTED_MESSAGES_CTE + """,
+lists AS (SELECT seq, list(id ORDER BY pos) AS item_ids, list(category ORDER BY pos) AS item_categories FROM item_cat GROUP BY seq)
+SELECT acc.seq, acc.object_id, acc.user_id, acc.user_name, acc.user_login, acc.restaurant_id, acc.restaurant_name,
+       COALESCE(lists.item_ids, []) AS item_ids, COALESCE(lists.item_categories, []) AS item_categories
+FROM acc LEFT JOIN lists ON lists.seq = acc.seq"""
+CLOSED_ORDER_EVENTS_SQL = "WITH " + ACCEPTED_MESSAGES_CTE + """
+SELECT seq, object_id, date_t AS order_date, user_id, final_status FROM acc WHERE final_status = 'CLOSED'"""
+MART_STALENESS_SQL = "WITH " + MART_CTE + """,
+last_load AS (SELECT max(load_ts) AS t FROM m),
+closed_last AS (SELECT s.order_id FROM s_order_status s, last_load
+                WHERE s.status = 'CLOSED' AND s.start_dt <= last_load.t AND last_load.t <= s.end_dt),
+rebuild AS (SELECT ou.user_id, pc.category_name, count(DISTINCT ou.order_id) AS order_cnt
+            FROM l_order_user ou JOIN (SELECT DISTINCT order_id FROM closed_last) c ON c.order_id = ou.order_id
+            JOIN l_order_product op ON op.order_id = ou.order_id JOIN l_product_category pc ON pc.product_id = op.product_id
+            GROUP BY ou.user_id, pc.category_name)
+SELECT COALESCE(a.user_id, b.user_id) AS user_id, COALESCE(a.category_name, b.category_name) AS category_name,
+       a.order_cnt AS mart_cnt, b.order_cnt AS rebuild_cnt
+FROM user_category_counters a FULL OUTER JOIN rebuild b ON a.user_id = b.user_id AND a.category_name = b.category_name
+WHERE a.order_cnt IS DISTINCT FROM b.order_cnt"""
+
 # Query name -> SQL stating its result.
 QUERY_SQL = {
     "event_intervals": EVENT_INTERVALS_SQL,
@@ -339,4 +380,11 @@ QUERY_SQL = {
     "duplicate_deliveries": DUPLICATE_DELIVERIES_SQL,
     "late_arrivals": LATE_ARRIVALS_SQL,
     "current_user_docs": CURRENT_USER_DOCS_SQL,
+    "count_orders_by_product": COUNT_ORDERS_BY_PRODUCT_SQL,
+    "order_counters": ORDER_COUNTERS_SQL,
+    "product_names_as_of": PRODUCT_NAMES_AS_OF_SQL,
+    "current_product_names": CURRENT_PRODUCT_NAMES_SQL,
+    "enrich_orders": ENRICH_ORDERS_SQL,
+    "closed_order_events": CLOSED_ORDER_EVENTS_SQL,
+    "mart_staleness": MART_STALENESS_SQL,
 }
