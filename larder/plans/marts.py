@@ -123,6 +123,49 @@ def refresh_marts(
     return prod_changes, cat_changes
 
 
+def refresh_marts_at(
+    vault: dict[str, DataFrame],
+    users: DataFrame,
+    product_mart: DataFrame | None,
+    category_mart: DataFrame | None,
+) -> tuple[DataFrame, DataFrame]:
+    """Like `refresh_marts`, but each user is recounted at its own instant (`users` has
+    user_id and as_of), over the links loaded by then. Used when one micro-batch holds several
+    batches: each user is refreshed at the load time of its latest closed order in it."""
+    u = users.select("user_id", "as_of")
+    ou = (
+        vault["l_order_user"].select("order_id", "user_id", "load_dt").join(u, "user_id")
+        .where(F.col("load_dt") <= F.col("as_of"))
+        .drop("load_dt")
+    )
+    status = vault["s_order_status"].where(F.col("status") == F.lit(CLOSED)).select("order_id", "start_dt", "end_dt")
+    closed = (
+        ou.join(status, "order_id")
+        .where(F.col("as_of").between(F.col("start_dt"), F.col("end_dt")))
+        .groupBy("user_id", "order_id", "as_of")
+        .agg(F.count(F.lit(1)).alias("closed_rows"))
+    )
+    op = vault["l_order_product"].select("order_id", "product_id", F.col("load_dt").alias("_lop"))
+    with_products = closed.join(op, "order_id").where(F.col("_lop") <= F.col("as_of"))
+    pc = vault["l_product_category"].select("product_id", "category_name", F.col("load_dt").alias("_lpc"))
+    cat = (
+        with_products.join(pc, "product_id")
+        .where(F.col("_lpc") <= F.col("as_of"))
+        .select("user_id", "category_name", "order_id")
+        .distinct()
+        .groupBy("user_id", "category_name")
+        .agg(F.count(F.lit(1)).alias("order_cnt"))
+    )
+    counts = with_products.groupBy("user_id", "product_id", "as_of").agg(F.sum("closed_rows").alias("order_cnt"))
+    names = vault["s_product_names"].select("product_id", "productname", "start_dt", "end_dt")
+    prod = join_as_of(counts, names, "product_id", F.col("_r.as_of")).select(
+        "user_id", "product_id", F.col("productname").alias("product_name"), "order_cnt"
+    )
+    prod_changes = upsert_changes(product_mart, prod, ["user_id", "product_id"], ["product_name", "order_cnt"])
+    cat_changes = upsert_changes(category_mart, cat, ["user_id", "category_name"], ["order_cnt"])
+    return prod_changes, cat_changes
+
+
 # ---------------------------------------------------------------------------------------------
 # All batches in one pass
 
