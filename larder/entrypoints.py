@@ -468,7 +468,9 @@ def _run_order_stream(spark: SparkSession, data_dir: str, stages, crash_after=No
     from larder.streaming.jobs import OrderStream, run_until_drained
 
     t = read_inputs(spark, data_dir)
-    topic = _topic(spark, data_dir, max_per_batch, writers=3)
+    # One writer, so segments are written and read in arrival order; about three micro-batches.
+    n = read_table(spark, data_dir, "order_messages").count()
+    topic = _topic(spark, data_dir, min(max_per_batch, max(1, -(-n // 3))), writers=1)
     store = TableStore(spark, _scratch(spark, "warehouse"))
     job = OrderStream(store, t["user_docs"], t["restaurant_docs"], t["staged_orders"], stages, crash_after)
     run_until_drained(spark, lambda: source(spark, topic, max_per_batch), job, _scratch(spark, "ckpt"))
