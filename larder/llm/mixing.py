@@ -118,7 +118,7 @@ def mix(
 
 def _table(docs: DataFrame, plan: list[dict]) -> DataFrame:
     """One row per source, as a local table whose size Spark knows when it picks the join."""
-    kinds = {"name": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "passes": pa.int32(), "rest": pa.float64(), "factor": pa.list_(pa.int64()), "shift": pa.list_(pa.int64()), "last": pa.int64(), "cut": pa.int64(), "ends": pa.list_(pa.int64())}
+    kinds = {"name": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "passes": pa.int32(), "rest": pa.float64(), "factor": pa.list_(pa.int64()), "shift": pa.list_(pa.int64()), "last": pa.int64(), "block": pa.int64(), "open": pa.float64(), "cut": pa.int64(), "ends": pa.list_(pa.int64())}
     return docs.sparkSession.createDataFrame(pa.Table.from_pylist(plan, pa.schema([(k, kinds[k]) for k in plan[0]])))
 
 
@@ -130,6 +130,8 @@ def _last_blocks(keyed: DataFrame, words: DataFrame, sources: DataFrame, blocks:
     upto = F.sum("words").over(Window.partitionBy("name").orderBy("last"))
     ranked = ranked.withColumn("upto", upto).filter("upto >= rest")
     ends = ranked.groupBy("name").agg(F.min_by(F.struct("last", "block", (F.col("rest") - F.col("upto") + F.col("words")).alias("open")), "last").alias("end")).select("name", "end.*")
+    # one block per source, as a local table: the join keeps these documents and moves no others
+    ends = _table(keyed, [r.asDict() for r in ends.collect()] or [{"name": None, "last": -1, "block": -1, "open": 0.0}])
     inside = keyed.join(ends, keyed["source"].eqNullSafe(ends["name"]) & (keyed["block"] == ends["block"])).select("name", "last", "open", "order", word_count("text").alias("size"))
     upto = F.sum("size").over(Window.partitionBy("name").orderBy("order"))
     taken = F.when(upto - F.col("size") / 2 <= F.col("open"), F.col("order"))

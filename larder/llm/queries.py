@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import bpe, mixing, secret_scan, shards, simhash
+from larder.llm import bpe, language, mixing, nearest, secret_scan, shards, simhash, toxicity, vector_dedup, warc
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -47,3 +47,40 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprints of 4-word shingles, and groups within 4 bits."""
     groups = simhash.near_duplicates(_read(spark, data_dir, "documents"), "doc_id", "text", shingle=4, distance=4)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors of one label linked at a cosine of 0.98 or more, and the one of each group to keep."""
+    return vector_dedup.near_duplicates(_read(spark, data_dir, "embeddings"), "vec_id", "embedding", "label", least=0.98)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from the rows that are not held out."""
+    docs = _read(spark, data_dir, "documents")
+    held_out = language.held_out("doc_id")
+    model = language.learn(docs.filter(~held_out), "doc_id", "text", "lang")
+    return language.predict(docs, "doc_id", "text", model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to web archives, read back, and listed by site and time.
+
+    The pages carry no capture time, so each counts as captured a second after the one before."""
+    captured_at = F.timestamp_seconds(F.lit(1704067200) + F.col("page_id"))
+    history = warc.capture_history(_read(spark, data_dir, "pages"), "page_id", "url", "html", captured_at)
+    return history.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    vectors = _read(spark, data_dir, "embeddings")
+    return nearest.search(vectors.filter("vec_id % 20 = 0"), vectors, "vec_id", "embedding", wanted=20)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score per document, learnt from the labelled rows that are not held out."""
+    docs, held_out = _read(spark, data_dir, "documents"), language.held_out("doc_id")
+    labels = _read(spark, data_dir, "labels").filter("toxic IS NOT NULL").select("doc_id", "toxic")
+    model = toxicity.learn(docs.select("doc_id", "text").filter(~held_out).join(labels, "doc_id"), "doc_id", "text", "toxic")
+    scores = toxicity.score(docs, "doc_id", "text", model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -145,18 +145,39 @@ def _listed(order: int, rule: Rule) -> Column:
     return F.when(F.array_contains("kinds", rule.kind), spans).otherwise(none)
 
 
+def _searched(rows: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """`rows` (id, text and more) with the kinds of the rules that have to search each text."""
+    found = candidates(rows, tuple(r for r in rules if trigram_query(r.pattern)))
+    found = found.select(F.col("id").alias("found_id"), "kinds")
+    return rows.join(found, rows["id"].eqNullSafe(found["found_id"]), "left")
+
+
 def scan(texts: DataFrame, key: str, text: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """(key, spans): all secrets of every text, as an array of (start, kind, end) by start, then
     by the order of the rules. Positions count characters; end is exclusive.
 
     A null text is empty and has no secrets. Rows with equal or null keys are each searched in
     full. An empty table gives an empty result, and other columns are ignored."""
-    rows = texts.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    found = candidates(rows, tuple(r for r in rules if trigram_query(r.pattern)))
-    found = found.select(F.col("id").alias("found_id"), "kinds")
-    joined = rows.join(found, rows["id"].eqNullSafe(found["found_id"]), "left")
+    rows = _searched(texts.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")), rules)
     spans = [_listed(order, rule) for order, rule in enumerate(rules)]
-    return joined.select(F.col("id").alias(key), F.array_sort(F.concat(*spans)).alias("spans"))
+    return rows.select(F.col("id").alias(key), F.array_sort(F.concat(*spans)).alias("spans"))
+
+
+def redact(texts: DataFrame, key: str, text: str, mask: str = "[secret]", rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of `texts` with every secret in their text replaced by `mask`.
+
+    Rules apply in their order, so a secret inside another is masked once. All rows and columns
+    stay, and texts without secrets, null ones included, stay as they are."""
+    rows = _searched(texts.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.col(text).alias("text")), rules)
+    for rule in rules:
+        due = F.array_contains("kinds", rule.kind) if trigram_query(rule.pattern) else F.lit(True)
+        rows = rows.withColumn("text", F.when(due, _masked(rule, mask)).otherwise(F.col("text")))
+    return rows.select(F.col("row").withField(text, F.col("text")).alias("row")).select("row.*")
+
+
+def _masked(rule: Rule, mask: str) -> Column:
+    matches = F.transform(F.regexp_extract_all("text", F.lit(rule.pattern), F.lit(0)), lambda m: F.when(_good(rule, m), F.lit(mask)).otherwise(m))
+    return F.array_join(F.zip_with(F.split("text", rule.pattern, -1), matches, lambda gap, m: F.concat(gap, F.coalesce(m, F.lit("")))), "")
 
 
 def as_text(spans: Column) -> Column:
