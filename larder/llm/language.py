@@ -83,10 +83,15 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 400, ridge: flo
     if not windows:
         return Model(names, np.zeros((SPACE, len(names)), np.float32))
     order = rng.permutation(len(windows))
-    present = np.zeros((min(landmarks, len(windows)), SPACE), np.float32)
-    for row, i in enumerate(order[:landmarks]):
-        present[row, windows[i][0]] = 1 / np.sqrt(len(windows[i][0]))
-    kernel = np.stack([present[:, w].sum(1) / np.sqrt(len(w)) for w, _ in windows]).astype(float)
+    marks = [windows[i][0] for i in order[:landmarks]]
+    # only n-grams of the landmarks count, so the matrices need no columns for others
+    held = np.unique(np.concatenate(marks))
+    column = np.full(SPACE, -1)
+    column[held] = np.arange(len(held))
+    present = np.zeros((len(marks), len(held)), np.float32)
+    for row, grams in enumerate(marks):
+        present[row, column[grams]] = 1 / np.sqrt(len(grams))
+    kernel = np.stack([present[:, c[c >= 0]].sum(1) / np.sqrt(len(c)) for c in (column[w] for w, _ in windows)]).astype(float)
     own = (present @ present.T).astype(float)
     values, vectors = np.linalg.eigh(own)
     kept = values > 1e-6 * values.max()
@@ -97,7 +102,9 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 400, ridge: flo
     weight = 1 / wanted.sum(0)[[lang for _, lang in windows]]
     gram = features.T @ (features * weight[:, None])
     solved = np.linalg.solve(gram + ridge * np.trace(gram) / len(gram) * np.eye(len(gram)), features.T @ (wanted * weight[:, None]))
-    return Model(names, (present.T @ (whiten @ solved)).astype(np.float32))
+    weights = np.zeros((SPACE, len(names)), np.float32)
+    weights[held] = present.T @ (whiten @ solved)
+    return Model(names, weights)
 
 
 def learn(labelled: DataFrame, key: str, text: str, language: str, per_language: int = 300, longest: int = 100_000) -> Model | None:
