@@ -80,7 +80,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A toxicity score per document, learnt from the labelled rows that are not held out."""
     docs, held_out = _read(spark, data_dir, "documents"), language.held_out("doc_id")
-    labels = _read(spark, data_dir, "labels").filter("toxic IS NOT NULL").select("doc_id", "toxic")
-    model = toxicity.learn(docs.select("doc_id", "text").filter(~held_out).join(labels, "doc_id"), "doc_id", "text", "toxic")
+    labels = _read(spark, data_dir, "labels").filter(~language.held_out("doc_id"))
+    model = toxicity.learn(docs, labels, "doc_id", "text", "toxic")
     scores = toxicity.score(docs, "doc_id", "text", model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

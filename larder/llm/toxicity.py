@@ -9,6 +9,7 @@ in numpy.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -181,14 +182,14 @@ def gather(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np
     return np.where(there[:, :, None], values[np.minimum(at, len(values) - 1)], 0).astype(np.float32), there
 
 
-def _evidence(held: list[np.ndarray], toxic: np.ndarray, size: int, prior: float = 1.0) -> np.ndarray:
+def _evidence(held: list[np.ndarray], toxic: np.ndarray, size: int, prior: float = 4.0) -> np.ndarray:
     """How far each number's texts are more toxic than all texts, as a difference of log odds.
-    One imagined text per number keeps rare ones near zero."""
+    A few imagined texts per number keep rare ones near zero."""
     counts = [np.zeros(size, np.float32) for _ in range(2)]
     for numbers, y in zip(held, toxic, strict=True):
         counts[y][numbers] += 1
-    rate = (toxic.sum() + 1) / (len(toxic) + 2)
-    return (np.log((counts[1] + prior * rate) / (counts[0] + prior * (1 - rate))) - np.log(rate / (1 - rate))) / 4
+    rate = float(toxic.sum() + 1) / (len(toxic) + 2)
+    return (np.log((counts[1] + prior * rate) / (counts[0] + prior * (1 - rate))) - math.log(rate / (1 - rate))) / 4
 
 
 def fit(texts: list[str], toxic: list[int], folds: int = 4, seed: int = 0) -> Model | None:
@@ -222,17 +223,23 @@ def fit(texts: list[str], toxic: list[int], folds: int = 4, seed: int = 0) -> Mo
     return model
 
 
-def learn(labelled: DataFrame, key: str, text: str, label: str, per_label: int = 2500, longest: int = 100_000) -> Model | None:
-    """Fit on about `per_label` rows of each label (0 and 1), chosen by a hash of their key.
+def learn(texts: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_label: int = 2500, longest: int = 100_000) -> Model | None:
+    """Fit on the texts of about `per_label` rows of each label (0 and 1) in `labels`, chosen by a
+    hash of their key; None unless both labels occur.
 
-    Only this sample, without texts of over `longest` characters, reaches the driver."""
-    rows = labelled.filter(F.col(label).isin(0, 1) & (F.char_length(text) <= longest)).select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).cast("int").alias("label"))
+    Only this sample, without texts of over `longest` characters, reaches the driver, and no
+    other text is moved."""
+    rows = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(label).cast("long").alias("label"))
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
     places = 1_000_000
-    share = F.when(F.col("label") == 1, min(places, -(-places * per_label // counts[1]))).otherwise(min(places, -(-places * per_label // counts[0])))
-    sample = sorted((r["text"], r["label"]) for r in rows.filter(F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(places)) < share).collect())
+    share = F.create_map(*[F.lit(x) for y, n in counts.items() for x in (y, min(places, -(-places * per_label // n)))])
+    chosen = rows.filter(F.pmod(F.xxhash64(F.lit("sample"), "key"), F.lit(places)) < share[F.col("label")]).collect()
+    # a local table of known, bounded size
+    table = pa.table({"key": pa.array([r["key"] for r in chosen], pa.int64()), "label": pa.array([r["label"] for r in chosen], pa.int64())})
+    given = texts.filter(F.char_length(text) <= longest).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    sample = sorted((r["text"], r["label"]) for r in given.join(texts.sparkSession.createDataFrame(table), "key").collect())
     return fit([t for t, _ in sample], [y for _, y in sample])
 
 

@@ -45,11 +45,11 @@ def test_learns_words_and_stems(spark, odd_documents):
             words[rng.randrange(len(words))] = rng.choice(["zorkil", "zorkil!", "vuxum" + rng.choice(plain)])
         rows.append((i, " ".join(words), int(i % 4 == 0)))
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = learn(df.filter("doc_id < 400"), "doc_id", "text", "toxic")
+    model = learn(df, df.filter("doc_id < 400"), "doc_id", "text", "toxic")
     found = {r.doc_id: r.score for r in score(df.filter("doc_id >= 400"), "doc_id", "text", model).collect()}
     right = [(found[i] >= 0.3) == bool(y) for i, _, y in rows if i >= 400]
     assert np.mean(right) > 0.95
     odd = score(odd_documents, "doc_id", "text", model).collect()
     assert len(odd) == odd_documents.count() and all(0 <= r.score <= 1 for r in odd)
     assert score(odd_documents.limit(0), "doc_id", "text", model).count() == 0
-    assert learn(df.filter("toxic = 0"), "doc_id", "text", "toxic") is None
+    assert learn(df, df.filter("toxic = 0"), "doc_id", "text", "toxic") is None
