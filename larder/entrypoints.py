@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,8 +53,9 @@ def current_restaurant_menus(spark: SparkSession, data_dir: str, as_of: str = EN
     return S.current_restaurant_menus(read_table(spark, data_dir, "restaurant_docs"), ts_literal(as_of))
 
 
-def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).quarantine()
+def quarantine_messages(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store rejected messages with their reason in the quarantine table and return it."""
+    return _stored(spark, "quarantine", warehouse(spark, data_dir).quarantine(), root)
 
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +73,14 @@ def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).stage_orders()
+def stage_orders(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The staging job over all batches: quarantine rejected messages, forward accepted ones
+    enriched, and store and return the staging table."""
+    wh, root = warehouse(spark, data_dir), root or _scratch(spark, "warehouse")
+    _stored(spark, "quarantine", wh.quarantine(), root)
+    _stored(spark, "enriched_messages", wh.enriched_messages(), root)
+    staged = wh.stage_orders().withColumn("seq", F.lit(None).cast("long"))
+    return _stored(spark, "order_events", staged, root).drop("seq")
 
 
 def upsert_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,12 +123,24 @@ _VAULT_COLUMNS = {
 }
 
 
+def _stored(spark: SparkSession, table: str, rows: DataFrame, root: str | None) -> DataFrame:
+    """Store a full load of a table below `root` and return the table as read back.
+
+    Loading again supersedes the earlier load. Without a root, a fresh folder is used."""
+    from larder.sources.warehouse import TableStore
+
+    store = TableStore(spark, root or _scratch(spark, "warehouse"))
+    store.write(table, rows, 0)
+    return store.read(table, stored_keys=True)
+
+
 def _vault(name: str):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return warehouse(spark, data_dir).vault_table(name).select(*_VAULT_COLUMNS[name])
+    def job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+        rows = warehouse(spark, data_dir).vault_rows[name]
+        return _stored(spark, name, rows, root).select(*_VAULT_COLUMNS[name])
 
     job.__name__ = name
-    job.__doc__ = f"The {name} table after loading every day batch."
+    job.__doc__ = f"Load the {name} table from every day batch, store it and return it."
     return job
 
 
@@ -140,14 +160,14 @@ s_restaurant_names = _vault("s_restaurant_names")
 s_order_status = _vault("s_order_status")
 
 
-def load_vault(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vault job over all batches: per table, its rows and its distinct surrogate keys
-    (equal when every business key has exactly one key)."""
+def load_vault(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The vault job over all batches: stores the fourteen tables and returns, per table, its
+    rows and its distinct surrogate keys (equal when every business key has exactly one key)."""
     wh = warehouse(spark, data_dir)
-    stored = V.finish_vault_rows({t: wh.vault_rows[t] for t in V.VAULT_TABLES})
+    stored = {t: _stored(spark, t, wh.vault_rows[t], root) for t in V.VAULT_TABLES}
     parts = []
     for t in V.VAULT_TABLES:
-        pk = stored[t].columns[0]
+        pk = f"{t}_pk"
         parts.append(
             stored[t].agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(pk).alias("keys")).select(
                 F.lit(t).alias("table_name"), "rows", "keys"
@@ -203,12 +223,14 @@ def count_orders_by_product(spark: SparkSession, data_dir: str, as_of: str = END
     return M.count_orders_by_product(v["l_order_user"], v["s_order_status"], v["l_order_product"], v["s_product_names"], ts_literal(as_of))
 
 
-def user_product_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).user_product_counters()
+def user_product_counters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load, store and return the product mart."""
+    return _stored(spark, "user_product_counters", warehouse(spark, data_dir).user_product_counters(), root)
 
 
-def user_category_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).user_category_counters()
+def user_category_counters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load, store and return the category mart."""
+    return _stored(spark, "user_category_counters", warehouse(spark, data_dir).user_category_counters(), root)
 
 
 def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -434,45 +456,58 @@ def _topic(spark: SparkSession, data_dir: str, max_per_batch: int, writers: int
 def message_source(spark: SparkSession, data_dir: str, max_per_batch: int = 50) -> DataFrame:
     """Read the order topic as a stream in micro-batches of at most `max_per_batch` messages,
     stopping once after the second micro-batch and resuming from the checkpoint; returns
-    every message the stream delivered to its sink."""
+    every message the stream delivered to its sink. Any other failure is raised."""
     from larder.sources.messages import message_source as source
     from larder.sources.messages import read_messages, write_messages
-    from larder.streaming.jobs import SimulatedCrash
 
     topic = _topic(spark, data_dir, max_per_batch)
     sink = _scratch(spark, "source-sink")
     ckpt = _scratch(spark, "source-ckpt")
-    state = {"stopped": False}
+    pause = _Pause()
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         write_messages(batch, sink, batch_id)
-        if batch_id == 1 and not state["stopped"]:
-            state["stopped"] = True
-            raise SimulatedCrash("stopped after micro-batch 1")
+        pause(batch_id, "source", at=(1, "source"))
 
-    for _ in range(3):
-        q = source(spark, topic, max_per_batch).writeStream.foreachBatch(deliver).option(
+    def run() -> None:
+        source(spark, topic, max_per_batch).writeStream.foreachBatch(deliver).option(
             "checkpointLocation", ckpt
-        ).trigger(availableNow=True).start()
-        try:
-            q.awaitTermination()
-            break
-        except Exception:
-            continue
+        ).trigger(availableNow=True).start().awaitTermination()
+
+    try:
+        run()
+    except StreamingQueryException as error:
+        if _Pause.REASON not in str(error):
+            raise
+        run()
     return read_messages(spark, sink, "seq bigint, value string, kafka_ts timestamp_ntz")
 
 
-def _run_order_stream(spark: SparkSession, data_dir: str, stages, crash_after=None, max_per_batch: int = 50000):
+class _Pause:
+    """Stops a stream once, right after a given write, to resume it from its checkpoint."""
+
+    REASON = "paused on purpose"
+
+    def __init__(self):
+        self.done = False
+
+    def __call__(self, batch_id: int, table: str, at: tuple[int, str] = (0, "enriched_messages")) -> None:
+        if (batch_id, table) == at and not self.done:
+            self.done = True
+            raise RuntimeError(self.REASON)
+
+
+def _run_order_stream(spark: SparkSession, data_dir: str, stages, on_written=None, max_per_batch: int = 50000):
+    """Drain the order topic, cut into segments of `max_per_batch` messages, through the stages."""
     from larder.sources.messages import message_source as source
     from larder.sources.warehouse import TableStore
     from larder.streaming.jobs import OrderStream, run_until_drained
 
     t = read_inputs(spark, data_dir)
-    # One writer, so segments are written and read in arrival order; about three micro-batches.
-    n = read_table(spark, data_dir, "order_messages").count()
-    topic = _topic(spark, data_dir, min(max_per_batch, max(1, -(-n // 3))), writers=1)
+    # One writer, so segments are written and read in arrival order.
+    topic = _topic(spark, data_dir, max_per_batch, writers=1)
     store = TableStore(spark, _scratch(spark, "warehouse"))
-    job = OrderStream(store, t["user_docs"], t["restaurant_docs"], t["staged_orders"], stages, crash_after)
+    job = OrderStream(store, t["user_docs"], t["restaurant_docs"], t["staged_orders"], stages, on_written=on_written)
     run_until_drained(spark, lambda: source(spark, topic, max_per_batch), job, _scratch(spark, "ckpt"))
     return store, job
 
@@ -486,7 +521,7 @@ def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging job stopped between two writes of a micro-batch and restarted from its
     checkpoint; returns the final staging table."""
-    _, job = _run_order_stream(spark, data_dir, ("staging",), crash_after=(1, "enriched_messages"))
+    _, job = _run_order_stream(spark, data_dir, ("staging",), on_written=_Pause())
     return job.current_staging().select("object_id", "payload", "object_type", "sent_dttm")
 
 

@@ -57,8 +57,8 @@ def parse_amount(text: Column) -> Column:
 
 
 def parse_id(text: Column) -> Column:
-    """A JSON integer or text of digits to BIGINT, else null."""
-    return F.when(text.rlike("^[0-9]+$"), _try_cast(text, "bigint"))
+    """Text of an integer to BIGINT, else null. Only digits and a leading minus count."""
+    return F.when(text.rlike(r"\A-?[0-9]+\z"), _try_cast(text, "bigint"))
 
 
 def surrogate_key(table: str, *parts: Column) -> Column:

@@ -174,7 +174,7 @@ def rerun_last_batch(wh) -> DataFrame:
     feed = V.vault_feed(last_acc)
     current = {t: wh.vault_rows[t] for t in V.VAULT_TABLES}
     changed = V.load_vault(feed, current)
-    vault_after = {t: V.merge_rows(current[t], changed[t], V.TABLE_KEYS[t]) for t in V.VAULT_TABLES}
+    vault_after = {t: V.merge_rows(t, current[t], changed[t]) for t in V.VAULT_TABLES}
 
     # Staging: the batch's candidate per order against the stored row, payloads compared as JSON.
     staged = wh.stage_orders()

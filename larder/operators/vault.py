@@ -70,28 +70,38 @@ def load_scd2(
     `rows` hold at most one row per key and load time. A key without versions opens
     [load_ts, open end]; a value that differs from the key's open version closes it at
     load_ts minus one second and opens a new one; an equal value changes nothing. Returns the
-    rows to write: new versions, and open versions of the target that were closed (with their
-    new end_dt). Columns: keys, values, start_dt, end_dt."""
+    rows to write, new or changed by (keys, start_dt). Columns: keys, values, start_dt, end_dt.
+
+    Loading a batch again, or a day in several parts, gives what one load of the last values
+    gives. If a later write takes back the value that opened a version, that version is
+    returned with an end before its start, and the one before it is open again:
+    `valid_versions` leaves the former out."""
     keys = _names(keys)
     values = list(values)
-    incoming = rows.select(*keys, *values, F.col(load_col).alias("start_dt"), F.lit(False).alias("_prior"))
-    if target is not None:
-        prior = target.where(F.col("end_dt") == open_end()).select(
-            *keys, *values, "start_dt", F.lit(True).alias("_prior")
-        )
-        # A version opened at the same load time is rewritten by the later write.
-        prior = prior.join(incoming.select(*keys, "start_dt"), [*keys, "start_dt"], "left_anti")
-        incoming = prior.unionByName(incoming)
-    w = Window.partitionBy(*keys).orderBy(F.col("start_dt"), F.col("_prior").desc())
-    same = F.lit(True)
-    for v in values:
-        same = same & F.lag(F.col(v)).over(w).eqNullSafe(F.col(v))
-    first = F.lag(F.col("start_dt")).over(w).isNull()
-    kept = incoming.withColumn("_keep", first | ~same).where("_keep")
-    w2 = Window.partitionBy(*keys).orderBy(F.col("start_dt"), F.col("_prior").desc())
-    versions = kept.withColumn("end_dt", F.coalesce(F.lead("start_dt").over(w2) - one_second(), open_end()))
-    changed = versions.where(~F.col("_prior") | (F.col("end_dt") != open_end()))
-    return changed.select(*keys, *values, "start_dt", "end_dt")
+    incoming = rows.select(*keys, F.col(load_col).alias("start_dt"), F.struct(*values).alias("_new"))
+    if target is None:
+        merged = incoming.withColumn("_old", F.lit(None).cast("struct<end_dt:timestamp_ntz>"))
+        stored = F.lit(False)
+    else:
+        # Only versions that still held when the key's first incoming row was loaded matter.
+        since = incoming.groupBy(*keys).agg((F.min("start_dt") - one_second()).alias("_since"))
+        prior = valid_versions(target).join(since, keys).where(F.col("end_dt") >= F.col("_since"))
+        prior = prior.select(*keys, "start_dt", F.struct("end_dt", F.struct(*values).alias("value")).alias("_old"))
+        merged = prior.join(incoming, [*keys, "start_dt"], "full").withColumn("_new", F.coalesce("_new", "_old.value"))
+        stored = F.col("_old.value").eqNullSafe(F.col("_new")) & (F.col("_old.end_dt") == F.col("end_dt"))
+    w = Window.partitionBy(*keys).orderBy("start_dt")
+    opens = F.lag("start_dt").over(w).isNull() | ~F.lag("_new").over(w).eqNullSafe(F.col("_new"))
+    merged = merged.withColumn("_opens", opens)
+    following = Window.partitionBy(*keys).orderBy("start_dt").rowsBetween(1, Window.unboundedFollowing)
+    next_start = F.min(F.when(F.col("_opens"), F.col("start_dt"))).over(following)
+    ends = F.when(F.col("_opens"), F.coalesce(next_start - one_second(), open_end())).otherwise(F.col("start_dt") - one_second())
+    versions = merged.withColumn("end_dt", ends).where((F.col("_opens") | F.col("_old").isNotNull()) & ~F.coalesce(stored, F.lit(False)))
+    return versions.select(*keys, *[F.col(f"_new.{v}").alias(v) for v in values], "start_dt", "end_dt")
+
+
+def valid_versions(versions: DataFrame) -> DataFrame:
+    """Type-2 versions without those that a later write took back."""
+    return versions.where(F.col("start_dt") <= F.col("end_dt"))
 
 
 def latest_write(

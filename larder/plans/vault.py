@@ -8,12 +8,12 @@ batches at once to empty tables; both give the same tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import LOAD_SRC, format_ts, parse_time, surrogate_key
 from larder.operators.temporal import event_intervals
-from larder.operators.vault import latest_write, load_hub, load_scd2, upsert_changes
+from larder.operators.vault import latest_write, load_hub, load_scd2, upsert_changes, valid_versions
 
 HUBS = ["h_order", "h_user", "h_product", "h_restaurant", "h_category"]
 LINKS = ["l_order_product", "l_order_user", "l_product_category", "l_product_restaurant"]
@@ -101,11 +101,6 @@ def status_writes(feed: DataFrame) -> DataFrame:
     return timeline.select("order_id", "load_ts", "end_dt", "status", "start_dt")
 
 
-def _with_hub_meta(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
-    pk = surrogate_key(table, *[F.col(k) for k in keys]).alias(f"{table}_pk")
-    return df.select(pk, *[c for c in df.columns], F.lit(LOAD_SRC).alias("load_src"))
-
-
 def load_table(name: str, feed: DataFrame, target: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
     """Rows vault table `name` gains or changes when the fed batches are applied to `target`
     (None: an empty table). Hubs and links only gain rows; satellites of names and cost gain
@@ -176,31 +171,26 @@ class LazyTables(dict):
         return df
 
 
-def finish_vault_rows(rows: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Add surrogate keys and the record source to loaded rows, in the stored layout."""
-    out = {}
-    for table, df in rows.items():
-        keys = TABLE_KEYS[table]
-        if table.startswith("h_") or table.startswith("l_"):
-            out[table] = _with_hub_meta(df, table, keys)
-        elif table == "s_order_status":
-            pk = surrogate_key(table, F.col("order_id"), format_ts(F.col("end_dt")))
-            out[table] = df.select(
-                pk.alias("hk_order_status_pk"), "order_id", "end_dt", "status", "start_dt", F.lit(LOAD_SRC).alias("load_src")
-            )
-        else:
-            key, values = SAT_SPECS[table]
-            pk = surrogate_key(table, F.col(key), format_ts(F.col("start_dt")))
-            out[table] = df.select(pk.alias(f"hk_{table[2:]}_pk"), key, *values, "start_dt", "end_dt", F.lit(LOAD_SRC).alias("load_src"))
-    return out
-
-
-def merge_rows(current: DataFrame | None, changed: DataFrame, keys: list[str]) -> DataFrame:
-    """The table after a load: changed rows replace rows with the same key."""
-    if current is None:
-        return changed
-    cols = current.columns
-    return current.join(changed.select(*keys), keys, "left_anti").select(*cols).unionByName(changed.select(*cols))
+def stored_keys(table: str) -> dict[str, Column]:
+    """What a stored vault row has besides its business columns: its surrogate key, the keys of
+    the hubs that a link or satellite refers to, and the record source."""
+    parts = [format_ts(F.col(k)) if k.endswith("_dt") else F.col(k) for k in TABLE_KEYS[table]]
+    hubs = {TABLE_KEYS[h][0]: h for h in HUBS}
+    referred = [] if table in HUBS else [k for k in TABLE_KEYS[table] if k in hubs]
+    return (
+        {f"{table}_pk": surrogate_key(table, *parts)}
+        | {f"{hubs[k]}_pk": surrogate_key(hubs[k], F.col(k)) for k in referred}
+        | {"load_src": F.lit(LOAD_SRC)}
+    )
+
+
+def merge_rows(name: str, current: DataFrame | None, changed: DataFrame) -> DataFrame:
+    """Vault table `name` after a load: changed rows replace rows with the same key."""
+    merged = changed
+    if current is not None:
+        keys, cols = TABLE_KEYS[name], current.columns
+        merged = current.join(changed.select(*keys), keys, "left_anti").select(*cols).unionByName(changed.select(*cols))
+    return valid_versions(merged) if name in SAT_SPECS else merged
 
 
 def closed_order_events(accepted: DataFrame, emitted_at: F.Column | None = None, carry: tuple[str, ...] = ()) -> DataFrame:

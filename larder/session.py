@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -42,9 +43,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "larde
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state: the cluster's `spark.checkpoint.dir`.
 
-    Only when it is unset (local runs and tests) a fresh local folder is created and set."""
+    Only a local session (one machine, one file system) may leave it unset: it gets a fresh
+    local folder. On a cluster that folder would differ per executor, so there it is an error."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        master = spark.sparkContext.master
+        if not re.fullmatch(r"local(\[[^]]*\])?", master):
+            raise ValueError(f"spark.checkpoint.dir must name a folder that all executors of {master} share")
         root = tempfile.mkdtemp(prefix="larder-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)

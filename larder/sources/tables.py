@@ -47,15 +47,9 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A large input already splits into many partitions and is left alone; a file with a single
-    row group would otherwise be parsed by one task while the other cores wait."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+# Deal the messages to so many tasks before they are parsed. For topics in a few files of one row
+# group each, which a scan can't split; leave it unset otherwise, since it shuffles all messages.
+MESSAGE_TASKS = "spark.larder.messageTasks"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,9 +58,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(data_dir, name))
-    if name == "order_messages":
-        df = spread(df)
-    return df
+    tasks = spark.conf.get(MESSAGE_TASKS, None)
+    return df.repartition(int(tasks)) if tasks and name == "order_messages" else df
 
 
 def read_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

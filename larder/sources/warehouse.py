@@ -10,15 +10,15 @@ latest row per row identity.
 from __future__ import annotations
 
 import os
-import time
-import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.operators.vault import latest_write
+from larder.operators.vault import latest_write, valid_versions
+from larder.plans.vault import SAT_SPECS, VAULT_TABLES
+from larder.plans.vault import stored_keys as key_columns
+from larder.sources.commits import read_attempts, write_attempt
 
 # Row identity used to read the current state of each table (None: every row is distinct).
 ROW_IDENTITY = {
@@ -52,7 +52,7 @@ def _s(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
-# Stored layouts (business keys; surrogate keys are derived from them on demand).
+# Business columns of the stored tables; vault tables also store surrogate keys and load_src.
 SCHEMAS = {
     "order_events": _s(("object_id", T.LongType()), ("payload", T.StringType()), ("object_type", T.StringType()), ("sent_dttm", _TS), ("seq", T.LongType())),
     "h_order": _s(("order_id", T.LongType()), ("load_dt", _TS), ("order_dt", _TS)),
@@ -87,26 +87,20 @@ class TableStore:
     def path(self, table: str) -> str:
         return os.path.join(self.root, table)
 
-    def _raw(self, table: str) -> DataFrame:
-        schema = T.StructType(
-            SCHEMAS[table].fields + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
-        )
-        path = self.path(table)
-        try:
-            df = self.spark.read.schema(schema).option("basePath", path).parquet(os.path.join(path, "batch_id=*", "attempt=*"))
-        except AnalysisException:
-            # Nothing loaded yet: the table starts empty.
-            return self.spark.createDataFrame([], schema).drop("attempt")
-        # One small row per load: the latest attempt of each (computed from partition values).
-        latest = df.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
-        return df.join(latest, ["batch_id", "attempt"], "left_semi").drop("attempt")
-
-    def read(self, table: str, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+    def rows(self, table: str, stored_keys: bool = False) -> DataFrame:
+        """Every row that the committed loads wrote, with its batch_id."""
+        fields = list(SCHEMAS[table].fields)
+        if stored_keys and table in VAULT_TABLES:
+            fields += [T.StructField(k, T.StringType()) for k in key_columns(table)]
+        return read_attempts(self.spark, self.path(table), T.StructType(fields))
+
+    def read(self, table: str, before: int | None = None, keys: DataFrame | None = None, stored_keys: bool = False) -> DataFrame:
         """Current state of a table from loads below `before` (all loads when None).
 
         `keys` restricts the read to those row keys before the latest-row window, so a load
-        reads only the history of the keys it touches."""
-        df = self._raw(table)
+        reads only the history of the keys it touches. `stored_keys` adds a vault table's
+        surrogate keys and record source to its business columns."""
+        df = self.rows(table, stored_keys)
         if before is not None:
             df = df.where(F.col("batch_id") < F.lit(before))
         if keys is not None:
@@ -114,15 +108,13 @@ class TableStore:
         ident = ROW_IDENTITY[table]
         if ident is not None:
             df = latest_write(df, ident, [F.col("batch_id")])
+        if table in SAT_SPECS:
+            df = valid_versions(df)
         return df.drop("batch_id")
 
     def write(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Write `rows` as a new attempt of load `batch_id`; it supersedes earlier attempts."""
-        cols = [f.name for f in SCHEMAS[table].fields]
-        out = rows.select(*[F.col(c).cast(SCHEMAS[table][c].dataType) for c in cols])
-        out.write.parquet(os.path.join(self.path(table), f"batch_id={batch_id}", f"attempt={attempt_stamp()}"))
-
-
-def attempt_stamp() -> str:
-    """A new attempt name that sorts after every earlier one."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        out = rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields])
+        if table in VAULT_TABLES:
+            out = out.withColumns(key_columns(table))
+        write_attempt(out, self.path(table), batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.columns import open_end
 from larder.operators.temporal import event_intervals, join_as_of
-from larder.operators.vault import load_hub, load_scd2, upsert_changes
+from larder.operators.vault import load_hub, load_scd2, upsert_changes, valid_versions
 from larder.plans import marts as M
 
 D = dt.datetime
@@ -96,3 +96,25 @@ def test_sweep_counts_match_brute_force(spark):
 
 def test_open_end_literal(spark):
     assert spark.range(1).select(open_end().alias("e")).first().e == D(4000, 1, 1)
+
+
+def test_scd2_reloads_and_split_days(spark):
+    """Loading a batch again writes nothing; a day in two loads ends as one load of the last values."""
+    schema = "k int, load_ts timestamp_ntz, v string"
+    cols = ["k", "v", "start_dt", "end_dt"]
+
+    def load(table, rows):
+        changed = spark.createDataFrame(load_scd2(table, spark.createDataFrame(rows, schema), "k", ["v"]).collect(), "k int, v string, start_dt timestamp_ntz, end_dt timestamp_ntz")
+        if table is None:
+            return changed, changed.count()
+        kept = table.join(changed.select("k", "start_dt"), ["k", "start_dt"], "left_anti").select(*cols)
+        return valid_versions(kept.unionByName(changed)), changed.count()
+
+    table, _ = load(None, [(1, ts(0), "a"), (2, ts(0), "x")])
+    table, wrote = load(table, [(1, ts(24), "b"), (2, ts(24), "x")])
+    assert wrote == 2
+    assert load(table, [(1, ts(24), "b"), (2, ts(24), "x")])[1] == 0
+    for later in ("c", "a"):  # the day's second load changes the value, or takes the change back
+        split, _ = load(table, [(1, ts(24), later)])
+        whole = load_scd2(None, spark.createDataFrame([(1, ts(0), "a"), (2, ts(0), "x"), (1, ts(24), later)], schema), "k", ["v"])
+        assert sorted(map(tuple, split.select(*cols).collect())) == sorted(map(tuple, whole.select(*cols).collect()))
