@@ -37,7 +37,7 @@ class SortedProjections:
         size = lifted.shape[1]
         self.axes = np.linalg.qr(np.random.default_rng(seed).standard_normal((size, size)))[0]
         values = lifted @ self.axes
-        self.order = np.argsort(values, axis=0, kind="stable").T.astype(np.int32)
+        self.order = np.argsort(values, axis=0, kind="stable").T.copy()
         self.sorted = np.take_along_axis(values, self.order.T, axis=0).T.copy()
 
     def nearest(self, queries: np.ndarray, wanted: int, share: float, start: float = 1.0) -> Iterator[np.ndarray]:
@@ -47,18 +47,21 @@ class SortedProjections:
         target = min(count, max(16 * wanted, int(share * count)))
         lengths = np.linalg.norm(queries, axis=1, keepdims=True)
         values = np.column_stack([queries / lengths, np.zeros(len(queries))]) @ self.axes
-        for own in values:
-            width = start / np.sqrt(hashes)
+        width = start / np.sqrt(hashes)
+        # the first windows of all queries at once, then wider ones where they are needed
+        bounds = np.stack([np.searchsorted(line, (own - width, own + width)) for line, own in zip(self.sorted, values.T, strict=True)])
+        for own, (lows, highs) in zip(values, bounds.transpose(2, 1, 0), strict=True):
+            wide = width
             while True:
                 hits = np.zeros(count, np.int16)
-                for order, line, value in zip(self.order, self.sorted, own, strict=True):
-                    low, high = np.searchsorted(line, (value - width, value + width))
+                for order, low, high in zip(self.order, lows, highs, strict=True):
                     hits[order[low:high]] += 1
                 threshold = np.partition(hits, count - target)[count - target]
                 # too few vectors collide in over half of the arrays: widen every window
-                if threshold * 2 > hashes or width > 2:
+                if threshold * 2 > hashes or wide > 2:
                     break
-                width *= 1.3
+                wide *= 1.3
+                lows, highs = np.transpose([np.searchsorted(line, (v - wide, v + wide)) for line, v in zip(self.sorted, own, strict=True)])
             yield np.flatnonzero(hits >= threshold)
 
 
@@ -71,7 +74,7 @@ def _search(wanted: int, share: float):
         asked, out = np.stack(queries["vector"].to_numpy()).astype(float), []
         for query, vector, near in zip(queries["vec_id"], asked, SortedProjections(vectors).nearest(asked, wanted + 1, share), strict=True):
             near = near[ids[near] != query]
-            scores = np.einsum("ij,j->i", vectors[near], vector)
+            scores = vectors[near] @ vector
             if len(near) > wanted:
                 least = np.partition(scores, len(near) - wanted)[len(near) - wanted]
                 near, scores = near[scores >= least], scores[scores >= least]
