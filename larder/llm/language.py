@@ -144,7 +144,8 @@ def predicted(text: Column, model: Model | None) -> Column:
         for texts in batches:
             yield pd.DataFrame(list(map(one, texts)), columns=["lang_pred", "score"])
 
-    return of_texts(text)
+    # else a filter on the result would score every text a second time
+    return of_texts.asNondeterministic()(text)
 
 
 def predict(texts: DataFrame, key: str, text: str, model: Model | None) -> DataFrame:

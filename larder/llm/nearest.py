@@ -53,9 +53,8 @@ class SortedProjections:
         for own, (lows, highs) in zip(values, bounds.transpose(2, 1, 0), strict=True):
             wide = width
             while True:
-                hits = np.zeros(count, np.int16)
-                for order, low, high in zip(self.order, lows, highs, strict=True):
-                    hits[order[low:high]] += 1
+                inside = [order[low:high] for order, low, high in zip(self.order, lows, highs, strict=True)]
+                hits = np.bincount(np.concatenate(inside), minlength=count)
                 threshold = np.partition(hits, count - target)[count - target]
                 # too few vectors collide in over half of the arrays: widen every window
                 if threshold * 2 > hashes or wide > 2:
