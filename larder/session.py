@@ -32,6 +32,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "larde
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        # small topics come as one file that a scan can't split
+        .config("spark.larder.messageTasks", str(cores))
     )
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
