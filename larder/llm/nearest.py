@@ -40,9 +40,12 @@ class SortedProjections:
         self.order = np.argsort(values, axis=0, kind="stable").T.copy()
         self.sorted = np.take_along_axis(values, self.order.T, axis=0).T.copy()
 
-    def nearest(self, queries: np.ndarray, wanted: int, share: float, start: float = 1.0) -> Iterator[np.ndarray]:
+    def nearest(self, queries: np.ndarray, wanted: int, share: float, start: float = 1.8) -> Iterator[np.ndarray]:
         """For each query, at least 16 times `wanted` vectors and about `share` of the block: those that
-        collide most often."""
+        collide most often.
+
+        Windows start at `start` standard deviations to each side, which holds most vectors, so the
+        arrays where a vector falls outside are counted: it collides in all others."""
         hashes, count = self.sorted.shape
         target = min(count, max(16 * wanted, int(share * count)))
         lengths = np.linalg.norm(queries, axis=1, keepdims=True)
@@ -53,15 +56,15 @@ class SortedProjections:
         for own, (lows, highs) in zip(values, bounds.transpose(2, 1, 0), strict=True):
             wide = width
             while True:
-                inside = [order[low:high] for order, low, high in zip(self.order, lows, highs, strict=True)]
-                hits = np.bincount(np.concatenate(inside), minlength=count)
-                threshold = np.partition(hits, count - target)[count - target]
-                # too few vectors collide in over half of the arrays: widen every window
-                if threshold * 2 > hashes or wide > 2:
+                outside = [part for order, low, high in zip(self.order, lows, highs, strict=True) for part in (order[:low], order[high:])]
+                misses = np.bincount(np.concatenate(outside), minlength=count)
+                most = np.partition(misses, target - 1)[target - 1]
+                # else too few vectors collide in over half of the arrays: widen every window
+                if most * 2 < hashes or wide > 2:
                     break
                 wide *= 1.3
                 lows, highs = np.transpose([np.searchsorted(line, (v - wide, v + wide)) for line, v in zip(self.sorted, own, strict=True)])
-            yield np.flatnonzero(hits >= threshold)
+            yield np.flatnonzero(misses <= most)
 
 
 def _search(wanted: int, share: float):
