@@ -24,10 +24,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest doc_id, of each group of near copies."""
-    groups = simhash.near_duplicates(docs, "doc_id", "text", shingle=4, distance=4)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document, the one with the smallest doc_id, of each group of near copies.
+
+    A document is known by its doc_id and text together, so different texts under one doc_id are
+    separate documents; a null doc_id counts as the smallest."""
+    known = docs.select(F.struct("*").alias("row"), F.struct("doc_id", F.xxhash64("text").alias("print")).alias("document"), "text")
+    groups = simhash.near_duplicates(known, "document", "text", shingle=4, distance=4)
+    kept = groups.filter(F.col("document") == F.col("component_id")).select("document")
+    # the join deals the rows by document already, so repeated rows go without another shuffle
+    return known.select("row", "document").join(kept, "document", "left_semi").dropDuplicates(["document"]).select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
