@@ -26,6 +26,15 @@ def test_stages_take_effect(spark, tmp_path):
     assert tokens.count() == mixed.count() and tokens.filter(F.size("ids") != F.col("n_tokens")).count() == 0
 
 
+def test_different_texts_under_one_id_stay(spark):
+    texts = [(7, CLEAN.format(1, 2, "a")), (7, "entirely other words are written here under the same number"), (7, CLEAN.format(1, 2, "a")), (8, CLEAN.format(1, 2, "a"))]
+    texts += [(None, "a third text without any number to know it by"), (None, "and a fourth one that has nothing in common with it")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    single = dict(corpus_pipeline.STAGES)["near duplicates"](spark, docs, "")
+    assert sorted(map(str, single.collect())) == sorted(map(str, [docs.collect()[i] for i in (0, 1, 4, 5)]))
+    assert single.columns == docs.columns
+
+
 def test_whole_run_on_a_table(spark, tmp_path, odd_documents):
     rows = odd_documents.select("doc_id", "text", F.lit("en").alias("lang"), "source", F.lit(1).cast("long").alias("n_chars"))
     rows.write.parquet(str(tmp_path / "documents.parquet"))
