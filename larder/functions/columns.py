@@ -85,3 +85,8 @@ def format_ts(c: Column) -> Column:
 def day_load_ts(batch_day: Column) -> Column:
     """Load time of a day batch: the midnight after its day."""
     return F.date_add(batch_day, 1).cast("timestamp_ntz")
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from one zone-free time to another, as a decimal; no session time zone plays a part."""
+    return (end - start).cast("interval second").cast("decimal(18,6)")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.columns import CLOSED
+from larder.functions.columns import CLOSED, seconds_between
 from larder.operators.temporal import join_as_of
 from larder.plans import staging as S
 
@@ -145,7 +145,10 @@ def daily_restaurant_revenue(headers: DataFrame) -> DataFrame:
 
 def delivery_time_stats(headers: DataFrame, statuses: DataFrame) -> DataFrame:
     """Minutes from opening to closing per closed order; count and exact percentiles per
-    restaurant. Percentiles use the order-level minutes of one restaurant, sorted."""
+    restaurant.
+
+    Orders are counted per restaurant and duration before they are ranked, so a busy restaurant
+    sorts its distinct durations, not its orders."""
     per_order = (
         statuses.groupBy("order_id")
         .agg(
@@ -154,14 +157,18 @@ def delivery_time_stats(headers: DataFrame, statuses: DataFrame) -> DataFrame:
         )
         .where(F.col("_open").isNotNull() & F.col("_closed").isNotNull())
     )
-    minutes = (F.unix_micros(F.col("_closed").cast("timestamp")) - F.unix_micros(F.col("_open").cast("timestamp"))) / F.lit(60_000_000.0)
-    rows = _closed(headers).select("order_id", "restaurant_id").join(per_order, "order_id").select("restaurant_id", minutes.alias("m"))
-    w = Window.partitionBy("restaurant_id").orderBy("m")
-    ranked = rows.select("restaurant_id", "m", F.row_number().over(w).alias("_rank"), F.count(F.lit(1)).over(Window.partitionBy("restaurant_id")).alias("_n"))
-    p50 = F.min(F.when(F.col("_rank") >= F.greatest(F.ceil(F.col("_n") * 0.5), F.lit(1)), F.col("m")))
-    p90 = F.min(F.when(F.col("_rank") >= F.greatest(F.ceil(F.col("_n") * 0.9), F.lit(1)), F.col("m")))
+    minutes = seconds_between(F.col("_open"), F.col("_closed")).cast("double") / 60
+    counts = (
+        _closed(headers).select("order_id", "restaurant_id").join(per_order, "order_id")
+        .groupBy("restaurant_id", minutes.alias("m")).agg(F.count(F.lit(1)).alias("n"))
+    )
+    restaurant = Window.partitionBy("restaurant_id")
+    ranked = counts.select(
+        "restaurant_id", "m", "n", F.sum("n").over(restaurant.orderBy("m")).alias("_upto"), F.sum("n").over(restaurant).alias("_all")
+    )
+    percentile = lambda p: F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * p, F.col("m")))
     return ranked.groupBy("restaurant_id").agg(
-        F.count(F.lit(1)).alias("orders"), p50.alias("p50"), p90.alias("p90"), F.max("m").alias("max_minutes")
+        F.sum("n").alias("orders"), percentile(50).alias("p50"), percentile(90).alias("p90"), F.max("m").alias("max_minutes")
     )
 
 
@@ -204,27 +211,30 @@ def missing_required_fields(orders: DataFrame) -> DataFrame:
 
 
 def orphan_references(orders: DataFrame, user_docs: DataFrame, restaurant_docs: DataFrame) -> DataFrame:
-    """Ids referenced by order messages that no document ever described."""
-    v = F.try_parse_json(F.col("value"))
-    parsed = orders.select("seq", v.alias("_v"))
-    users = parsed.select("seq", F.lit("user").alias("kind"), F.try_variant_get(F.col("_v"), "$.payload.user.id", "string").alias("ref_id"))
-    rests = parsed.select("seq", F.lit("restaurant").alias("kind"), F.try_variant_get(F.col("_v"), "$.payload.restaurant.id", "string").alias("ref_id"))
-    prods = parsed.select(
-        "seq", F.lit("product").alias("kind"),
-        F.explode(F.try_variant_get(F.col("_v"), "$.payload.order_items", "array<struct<id:string>>")).alias("_it"),
-    ).select("seq", "kind", F.col("_it.id").alias("ref_id"))
-    refs = users.unionByName(rests).unionByName(prods).where(F.col("ref_id").isNotNull()).distinct()
+    """Ids referenced by order messages that no document ever described.
+
+    Each message names an id once, and ids are counted before they meet the known ones, so a
+    restaurant with very many orders is a single row there."""
+    read = lambda path, kind: F.try_variant_get(F.col("_v"), path, kind)
+    reference = lambda kind, ref_id: F.struct(F.lit(kind).alias("kind"), ref_id.alias("ref_id"))
+    items = F.coalesce(read("$.payload.order_items", "array<struct<id:string>>"), F.array().cast("array<struct<id:string>>"))
+    named = F.concat(
+        F.array(reference("user", read("$.payload.user.id", "string")), reference("restaurant", read("$.payload.restaurant.id", "string"))),
+        F.transform(items, lambda item: reference("product", item["id"])),
+    )
+    counts = (
+        orders.select(F.try_parse_json(F.col("value")).alias("_v"))
+        .select(F.explode(F.array_distinct(named)).alias("_r"))
+        .select("_r.kind", "_r.ref_id").where(F.col("ref_id").isNotNull())
+        .groupBy("kind", "ref_id").agg(F.count(F.lit(1)).alias("messages"))
+    )
     known_users = user_docs.select(F.lit("user").alias("kind"), F.col("doc_key").alias("ref_id"))
     known_rests = restaurant_docs.select(F.lit("restaurant").alias("kind"), F.col("doc_key").alias("ref_id"))
     menus = restaurant_docs.select(
         F.explode(F.try_variant_get(F.try_parse_json("doc"), "$.menu", S.MENU_TYPE)).alias("_e")
     ).select(F.lit("product").alias("kind"), F.col("_e._id").alias("ref_id"))
-    known = known_users.unionByName(known_rests).unionByName(menus).where(F.col("ref_id").isNotNull()).distinct()
-    return (
-        refs.join(known, ["kind", "ref_id"], "left_anti")
-        .groupBy("kind", "ref_id")
-        .agg(F.count(F.lit(1)).alias("messages"))
-    )
+    known = known_users.unionByName(known_rests).unionByName(menus)
+    return counts.join(known, ["kind", "ref_id"], "left_anti")
 
 
 def late_arrivals(accepted: DataFrame) -> DataFrame:
@@ -264,7 +274,7 @@ def order_status_durations(statuses: DataFrame) -> DataFrame:
     ).select("order_id", "dttm", F.col("_e.status").alias("status"))
     w = Window.partitionBy("order_id").orderBy("dttm")
     nxt = F.lead("dttm").over(w)
-    seconds = F.unix_seconds(nxt.cast("timestamp")) - F.unix_seconds(F.col("dttm").cast("timestamp"))
+    seconds = seconds_between(F.col("dttm"), nxt).cast("long")
     return last.select("order_id", F.col("dttm").alias("start_dt"), "status", seconds.alias("seconds")).where(
         F.col("seconds").isNotNull()
     )
@@ -292,29 +302,21 @@ def order_snapshot_as_of(
 
 def order_status_daily(h_order: DataFrame, s_order_status: DataFrame, last_day: str = "2024-03-31") -> DataFrame:
     """Every order's status at the end of each day (D 23:59:59), from its creation day to
-    `last_day`.
+    `last_day`; of several valid rows, the one that starts (then ends) last.
 
-    Each status row is expanded only to the days whose end it covers, so the work is the
-    number of (order, day) answers, not days times rows."""
+    An order's few status rows travel as one array and every day picks its status in place, so
+    rows are shuffled per order, never per order and day."""
     last = F.to_date(F.lit(last_day))
-    orders = h_order.select("order_id", F.to_date("order_dt").alias("_first"))
-    end_day = F.to_date("end_dt")
-    covered_to = F.when(
-        F.col("end_dt") >= end_day.cast("timestamp_ntz") + F.expr("INTERVAL 23 HOURS 59 MINUTES 59 SECONDS"), end_day
-    ).otherwise(F.date_sub(end_day, 1))
-    rows = s_order_status.join(orders, "order_id").select(
-        "order_id",
-        "start_dt",
-        "end_dt",
-        "status",
-        F.greatest(F.to_date("start_dt"), F.col("_first")).alias("_from"),
-        F.least(covered_to, last).alias("_to"),
-    ).where(F.col("_from") <= F.col("_to"))
-    per_day = rows.select(
-        "order_id", F.explode(F.sequence("_from", "_to")).alias("day"), F.struct("start_dt", "end_dt", "status").alias("_s")
-    ).groupBy("order_id", "day").agg(F.max("_s").alias("_s"))
-    days = orders.where(F.col("_first") <= last).select("order_id", F.explode(F.sequence("_first", last)).alias("day"))
-    return days.join(per_day, ["order_id", "day"], "left").select("order_id", "day", F.col("_s.status").alias("status"))
+    orders = h_order.select("order_id", F.to_date("order_dt").alias("_first")).where(F.col("_first") <= last)
+    held = s_order_status.groupBy("order_id").agg(F.collect_list(F.struct("start_dt", "end_dt", "status")).alias("_rows"))
+
+    def status_on(day: Column) -> Column:
+        at = day.cast("timestamp_ntz") + F.expr("INTERVAL '23:59:59' HOUR TO SECOND")
+        valid = F.filter("_rows", lambda r: at.between(r["start_dt"], r["end_dt"]))
+        return F.struct(day.alias("day"), F.array_max(valid)["status"].alias("status"))
+
+    days = F.transform(F.sequence("_first", last), status_on)
+    return orders.join(held, "order_id", "left").select("order_id", F.inline(days))
 
 
 def restaurant_top_products(headers: DataFrame, items: DataFrame, top: int = 10) -> DataFrame:
@@ -380,31 +382,24 @@ def restaurant_product_popularity(
 
 def ingest_hourly_summary(messages: DataFrame, assessed: DataFrame) -> DataFrame:
     """Per arrival hour: messages, dropped (not orders), rejected, accepted and repeats (text
-    seen before under a smaller seq). Texts are compared by their SHA-256 digest, so the
-    shuffle carries 32 bytes per message instead of the message."""
-    digest = F.sha2(F.col("value"), 256)
-    w = Window.partitionBy("_digest").orderBy("seq")
-    flagged = messages.where(F.col("value").isNotNull()).select("seq", digest.alias("_digest")).select(
-        "seq", (F.row_number().over(w) > 1).alias("_repeat")
-    )
-    rows = (
-        messages.select("seq", "kafka_ts")
-        .join(assessed.select("seq", "kind", "reason"), "seq")
-        .join(flagged, "seq", "left")
-        .select(
-            F.date_trunc("hour", F.col("kafka_ts")).cast("timestamp_ntz").alias("hour"),
-            F.when(F.col("kind") == "other", 1).alias("_dropped"),
-            F.when(F.col("reason").isNotNull(), 1).alias("_rejected"),
-            F.when((F.col("kind") == "order") & F.col("reason").isNull(), 1).alias("_accepted"),
-            F.when(F.col("_repeat"), 1).alias("_repeat"),
-        )
-    )
-    return rows.groupBy("hour").agg(
+    seen before under a smaller seq).
+
+    Repeats are an hour's texts less those first seen in it. Texts are compared by their SHA-256
+    digest, which is grouped before the shuffle, so even a text sent very often is a few rows."""
+    hour = F.date_trunc("hour", F.col("kafka_ts")).cast("timestamp_ntz").alias("hour")
+    outcomes = assessed.groupBy(hour).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count("_dropped").alias("dropped"),
-        F.count("_rejected").alias("rejected"),
-        F.count("_accepted").alias("accepted"),
-        F.count("_repeat").alias("repeats"),
+        F.count(F.when(F.col("kind") == "other", 1)).alias("dropped"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"),
+        F.count(F.when((F.col("kind") == "order") & F.col("reason").isNull(), 1)).alias("accepted"),
+    )
+    texts = messages.where(F.col("value").isNotNull())
+    sent = texts.groupBy(hour).agg(F.count(F.lit(1)).alias("_sent"))
+    first = texts.groupBy(F.sha2("value", 256).alias("_digest")).agg(F.min_by(hour, "seq").alias("hour"))
+    new = first.groupBy("hour").agg(F.count(F.lit(1)).alias("_new"))
+    repeats = F.coalesce("_sent", F.lit(0)) - F.coalesce("_new", F.lit(0))
+    return outcomes.join(sent, "hour", "left").join(new, "hour", "left").select(
+        "hour", "messages", "dropped", "rejected", "accepted", repeats.alias("repeats")
     )
 
 
