@@ -22,7 +22,11 @@ from larder.plans import vault as V
 from larder.plans.warehouse import ALL_TABLES, OrderWarehouse
 from larder.operators.temporal import event_intervals as _event_intervals
 from larder.operators import quality as Q
+from larder.sources.messages import message_source as read_topic
+from larder.sources.messages import read_messages, write_messages, write_topic
 from larder.sources.tables import read_inputs, read_table
+from larder.sources.warehouse import TableStore
+from larder.streaming.jobs import OrderStream, run_until_drained
 
 # Default instants of the point-in-time queries.
 END_OF_DATA = "2024-04-01 00:00:00"
@@ -127,8 +131,6 @@ def _stored(spark: SparkSession, table: str, rows: DataFrame, root: str | None)
     """Store a full load of a table below `root` and return the table as read back.
 
     Loading again supersedes the earlier load. Without a root, a fresh folder is used."""
-    from larder.sources.warehouse import TableStore
-
     store = TableStore(spark, root or _scratch(spark, "warehouse"))
     store.write(table, rows, 0)
     return store.read(table, stored_keys=True)
@@ -428,39 +430,25 @@ def _scratch(spark: SparkSession, name: str) -> str:
 def enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted order as one enriched JSON message, written to a folder topic and
     read back."""
-    from larder.sources.messages import write_messages
-
     out = _scratch(spark, "enriched")
-    write_messages(warehouse(spark, data_dir).enriched_messages(), out)
+    write_messages(warehouse(spark, data_dir).enriched_messages().select("seq", "value"), out)
     return spark.read.schema("seq bigint, value string").parquet(out)
 
 
 def message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed-order events published as one JSON message each to a folder topic, read back."""
-    from larder.sources.messages import write_messages
-
     out = _scratch(spark, "closed-orders")
     events = warehouse(spark, data_dir).closed_order_events()
     write_messages(V.event_messages(events).select("object_id", "value"), out)
     return spark.read.schema("object_id bigint, value string").parquet(out)
 
 
-def _topic(spark: SparkSession, data_dir: str, max_per_batch: int, writers: int | None = None) -> str:
-    from larder.sources.messages import write_topic
-
-    topic = _scratch(spark, "topic")
-    write_topic(read_table(spark, data_dir, "order_messages"), topic, max_per_batch, writers)
-    return topic
-
-
 def message_source(spark: SparkSession, data_dir: str, max_per_batch: int = 50) -> DataFrame:
     """Read the order topic as a stream in micro-batches of at most `max_per_batch` messages,
     stopping once after the second micro-batch and resuming from the checkpoint; returns
     every message the stream delivered to its sink. Any other failure is raised."""
-    from larder.sources.messages import message_source as source
-    from larder.sources.messages import read_messages, write_messages
-
-    topic = _topic(spark, data_dir, max_per_batch)
+    topic = _scratch(spark, "topic")
+    write_topic(read_table(spark, data_dir, "order_messages"), topic, max_per_batch)
     sink = _scratch(spark, "source-sink")
     ckpt = _scratch(spark, "source-ckpt")
     pause = _Pause()
@@ -470,7 +458,7 @@ def message_source(spark: SparkSession, data_dir: str, max_per_batch: int = 50)
         pause(batch_id, "source", at=(1, "source"))
 
     def run() -> None:
-        source(spark, topic, max_per_batch).writeStream.foreachBatch(deliver).option(
+        read_topic(spark, topic, max_per_batch).writeStream.foreachBatch(deliver).option(
             "checkpointLocation", ckpt
         ).trigger(availableNow=True).start().awaitTermination()
 
@@ -497,31 +485,37 @@ class _Pause:
             raise RuntimeError(self.REASON)
 
 
-def _run_order_stream(spark: SparkSession, data_dir: str, stages, on_written=None, max_per_batch: int = 50000):
-    """Drain the order topic, cut into segments of `max_per_batch` messages, through the stages."""
-    from larder.sources.messages import message_source as source
-    from larder.sources.warehouse import TableStore
-    from larder.streaming.jobs import OrderStream, run_until_drained
-
+def _run_order_streams(spark: SparkSession, data_dir: str, jobs: tuple[str, ...], on_written=None) -> OrderStream:
+    """Publish the order messages quarter by quarter, and after each let every job drain what has
+    arrived for it. `jobs` names methods of OrderStream, each fed by the one before."""
     t = read_inputs(spark, data_dir)
-    # One writer, so segments are written and read in arrival order.
-    topic = _topic(spark, data_dir, max_per_batch, writers=1)
     store = TableStore(spark, _scratch(spark, "warehouse"))
-    job = OrderStream(store, t["user_docs"], t["restaurant_docs"], t["staged_orders"], stages, on_written=on_written)
-    run_until_drained(spark, lambda: source(spark, topic, max_per_batch), job, _scratch(spark, "ckpt"))
-    return store, job
+    stream = OrderStream(store, t["user_docs"], t["restaurant_docs"], t["staged_orders"], on_written=on_written)
+    topic = _scratch(spark, "topic")
+    sources = {
+        "load_vault": lambda: store.stream("enriched_messages"),
+        "refresh_marts": lambda: store.stream("closed_order_events"),
+    }
+    checkpoints = {job: _scratch(spark, f"ckpt-{job}") for job in jobs}
+    messages = read_table(spark, data_dir, "order_messages").withColumn("quarter", F.trunc("kafka_ts", "quarter"))
+    quarters = [r["quarter"] for r in messages.select("quarter").distinct().orderBy("quarter").collect()]
+    for quarter in quarters:
+        write_topic(messages.where(F.col("quarter").eqNullSafe(F.lit(quarter))), topic, 50000)
+        for job in jobs:
+            run_until_drained(sources.get(job, lambda: read_topic(spark, topic, None)), getattr(stream, job), checkpoints[job])
+    return stream
 
 
 def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging job under a stream; returns the staging table once the topic is drained."""
-    _, job = _run_order_stream(spark, data_dir, ("staging",))
+    job = _run_order_streams(spark, data_dir, ("stage",))
     return job.current_staging().select("object_id", "payload", "object_type", "sent_dttm")
 
 
 def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging job stopped between two writes of a micro-batch and restarted from its
     checkpoint; returns the final staging table."""
-    _, job = _run_order_stream(spark, data_dir, ("staging",), on_written=_Pause())
+    job = _run_order_streams(spark, data_dir, ("stage",), on_written=_Pause())
     return job.current_staging().select("object_id", "payload", "object_type", "sent_dttm")
 
 
@@ -534,20 +528,18 @@ def _row_counts(store, tables) -> DataFrame:
 
 
 def stream_vault(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging and vault under one stream; returns the row count of each vault table."""
-    store, _ = _run_order_stream(spark, data_dir, ("staging", "vault"))
-    return _row_counts(store, V.VAULT_TABLES)
+    """The vault job under the stream of enriched messages; returns the row count of each vault table."""
+    return _row_counts(_run_order_streams(spark, data_dir, ("stage", "load_vault")).store, V.VAULT_TABLES)
 
 
 def stream_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart refresh under the stream; returns the category mart."""
-    store, _ = _run_order_stream(spark, data_dir, ("staging", "vault", "marts"))
-    return store.read("user_category_counters")
+    """The mart refresh under the stream of closed-order events; returns the category mart."""
+    return _run_order_streams(spark, data_dir, ("stage", "load_vault", "refresh_marts")).store.read("user_category_counters")
 
 
 def stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging, vault and marts chained in one stream; row counts of all tables."""
-    store, _ = _run_order_stream(spark, data_dir, ("staging", "vault", "marts"))
+    """Every micro-batch through staging, vault and marts before the next; row counts of all tables."""
+    store = _run_order_streams(spark, data_dir, ("chain",)).store
     return _row_counts(store, ["order_events"] + V.VAULT_TABLES + ["user_product_counters", "user_category_counters"])
 
 

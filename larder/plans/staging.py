@@ -16,6 +16,7 @@ from larder.functions.columns import day_load_ts, parse_amount, parse_id, parse_
 from larder.operators.temporal import resolve_save_log
 
 ITEM_TYPE = "array<struct<id:string,name:string,quantity:string>>"
+ENRICHED_ITEM_TYPE = "array<struct<id:string,name:string,quantity:string,category:string>>"
 STATUS_TYPE = "array<struct<status:string,dttm:string>>"
 MENU_TYPE = "array<struct<_id:string,category:string>>"
 
@@ -353,6 +354,25 @@ def enriched_json() -> Column:
     )
 
 
+def enriched_orders(messages: DataFrame) -> DataFrame:
+    """Enriched messages read back as accepted orders, with the columns that the vault loads."""
+    d = decode(messages)
+    text = lambda path: _get(F.col("_v"), path)
+    items = F.transform(
+        _get(F.col("_v"), "$.payload.order_items", ENRICHED_ITEM_TYPE),
+        lambda item, n: F.struct(n.alias("position"), *[item[c].alias(c) for c in ("id", "name", "quantity", "category")]),
+    )
+    return slim(
+        d.select(
+            "*",
+            text("$.payload.user.name").alias("user_name"),
+            text("$.payload.user.login").alias("user_login"),
+            text("$.payload.restaurant.name").alias("restaurant_name"),
+            items.alias("items_enriched"),
+        )
+    )
+
+
 def canonical_json(text: Column) -> Column:
     """JSON text in a canonical form, so that key order, blanks and number spelling do not
     matter when two documents are compared."""

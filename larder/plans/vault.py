@@ -212,8 +212,9 @@ def closed_order_events(accepted: DataFrame, emitted_at: F.Column | None = None,
     )
 
 
-def event_messages(events: DataFrame) -> DataFrame:
-    """Closed-order events as one JSON message each, null fields written as null."""
+def event_messages(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Closed-order events as one JSON message each, null fields written as null. `carry` names
+    extra columns to keep."""
     body = F.struct(
         F.col("object_id"),
         F.lit("order").alias("object_type"),
@@ -225,7 +226,7 @@ def event_messages(events: DataFrame) -> DataFrame:
             F.col("products"),
         ).alias("payload"),
     )
-    return events.select("seq", "object_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"))
+    return events.select("seq", "object_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"), *carry)
 
 
 def affected_users(events: DataFrame) -> DataFrame:

@@ -72,7 +72,8 @@ class OrderWarehouse:
         return rejected.join(self.messages.select("seq", "value"), "seq").select("seq", "value", "batch_day", "reason")
 
     def enriched_messages(self) -> DataFrame:
-        return S.attach_documents(self.accepted, self.messages).select("seq", S.enriched_json().alias("value"))
+        """Every accepted order message as it is forwarded."""
+        return S.attach_documents(self.accepted, self.messages).select("seq", "object_id", S.enriched_json().alias("value"), "kafka_ts")
 
     def stage_orders(self) -> DataFrame:
         """The staging table: last accepted message per order, else the initial row."""

@@ -26,11 +26,21 @@ def write_attempt(rows: DataFrame, location: str, batch_id: int) -> None:
     marked.write.parquet(f"{location}/batch_id={batch_id}/attempt={attempt}")
 
 
+def _stored(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(MARKER, T.BooleanType()), T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+
+
+def stream_attempts(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+    """The rows of every attempt as a stream: each row at least once."""
+    rows = spark.readStream.schema(_stored(schema)).parquet(location)
+    return rows.where(~F.col(MARKER)).drop(MARKER, "batch_id", "attempt")
+
+
 def read_attempts(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
     """The rows of each load's latest attempt, with its batch_id. No load yet: no rows.
 
     Only a missing path means that nothing was loaded; any other error is raised."""
-    stored = T.StructType([*schema.fields, T.StructField(MARKER, T.BooleanType()), T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
+    stored = _stored(schema)
     try:
         df = spark.read.schema(stored).option("basePath", location).parquet(f"{location}/batch_id=*/attempt=*")
     except AnalysisException as error:

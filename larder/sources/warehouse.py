@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from larder.operators.vault import latest_write, valid_versions
 from larder.plans.vault import SAT_SPECS, VAULT_TABLES
 from larder.plans.vault import stored_keys as key_columns
-from larder.sources.commits import read_attempts, write_attempt
+from larder.sources.commits import read_attempts, stream_attempts, write_attempt
 
 # Row identity used to read the current state of each table (None: every row is distinct).
 ROW_IDENTITY = {
@@ -52,6 +52,9 @@ def _s(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
 
+# Forwarded messages: the order they are about, and when the original message arrived.
+_MESSAGE = _s(("seq", T.LongType()), ("object_id", T.LongType()), ("value", T.StringType()), ("kafka_ts", _TS))
+
 # Business columns of the stored tables; vault tables also store surrogate keys and load_src.
 SCHEMAS = {
     "order_events": _s(("object_id", T.LongType()), ("payload", T.StringType()), ("object_type", T.StringType()), ("sent_dttm", _TS), ("seq", T.LongType())),
@@ -72,8 +75,8 @@ SCHEMAS = {
     "user_product_counters": _s(("user_id", T.StringType()), ("product_id", T.StringType()), ("product_name", T.StringType()), ("order_cnt", T.LongType())),
     "user_category_counters": _s(("user_id", T.StringType()), ("category_name", T.StringType()), ("order_cnt", T.LongType())),
     "quarantine": _s(("seq", T.LongType()), ("value", T.StringType()), ("batch_day", T.DateType()), ("reason", T.StringType())),
-    "enriched_messages": _s(("seq", T.LongType()), ("value", T.StringType())),
-    "closed_order_events": _s(("object_id", T.LongType()), ("value", T.StringType())),
+    "enriched_messages": _MESSAGE,
+    "closed_order_events": _MESSAGE,
 }
 
 
@@ -112,6 +115,15 @@ class TableStore:
             df = valid_versions(df)
         return df.drop("batch_id")
 
+    def load(self, table: str, batch_id: int) -> DataFrame:
+        """The rows that one load wrote."""
+        return self.rows(table).where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
+
+    def stream(self, table: str) -> DataFrame:
+        """The rows of all loads as a stream, new loads as they come. The table needs one load
+        at least; a load that was retried may deliver its rows twice."""
+        return stream_attempts(self.spark, self.path(table), SCHEMAS[table])
+
     def write(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Write `rows` as a new attempt of load `batch_id`; it supersedes earlier attempts."""
         out = rows.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[table].fields])

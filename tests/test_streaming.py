@@ -1,10 +1,16 @@
-"""The staging job under a stream, stopped between two writes and restarted, ends with the
-same staging table as the batch job."""
+"""Streams end with the same tables as the batch jobs, also when stopped between two writes."""
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from larder import entrypoints as E
 from larder.plans.staging import canonical_json
+from larder.plans.vault import VAULT_TABLES
+from larder.sources.messages import message_source, write_topic
+from larder.sources.tables import read_inputs
+from larder.sources.warehouse import TableStore
+from larder.streaming.jobs import OrderStream, run_stream
 
 
 def rows(df):
@@ -25,3 +31,40 @@ def test_message_source_delivers_every_row_once(spark, smallest):
     got = E.message_source(spark, smallest).select("seq", "value").collect()
     expected = E.read_table(spark, smallest, "order_messages").select("seq", "value").collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)
+
+
+def test_vault_fed_by_forwarded_messages_equals_the_batch_vault(spark, smallest):
+    store = E._run_order_streams(spark, smallest, ("stage", "load_vault", "refresh_marts")).store
+    wanted = E.warehouse(spark, smallest)
+    for table in VAULT_TABLES:
+        streamed = store.read(table)
+        batch = wanted.vault_table(table).select(*streamed.columns)
+        assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty(), table
+    events = store.read("closed_order_events")
+    assert events.count() == wanted.closed_order_events().count()
+    # a user is counted at its latest event, so one whose orders were closed only for a while may have no rows
+    named = wanted.affected_users().select("user_id").distinct()
+    counted = store.read("user_category_counters").select("user_id").distinct()
+    assert counted.join(named, "user_id", "left_anti").isEmpty() and counted.count() > 0.9 * named.count()
+
+
+def test_a_rejected_message_can_stop_the_stream(spark, smallest, tmp_path):
+    t = read_inputs(spark, smallest)
+    good = E.warehouse(spark, smallest).accepted.select("seq").limit(20)
+    topic, store = str(tmp_path / "topic"), TableStore(spark, str(tmp_path / "tables"))
+    write_topic(t["order_messages"].join(good, "seq", "left_semi"), topic)
+    published = []
+    job = OrderStream(
+        store, t["user_docs"], t["restaurant_docs"], t["staged_orders"], on_error="fail",
+        publish=lambda messages, table: published.append((table, messages.count())),
+    )
+    run = lambda: run_stream(message_source(spark, topic, None), job.stage, str(tmp_path / "checkpoint")).awaitTermination()
+    run()
+    assert published == [("enriched_messages", 20)]
+    # a message made up for the test: cut off in the middle
+    bad = t["order_messages"].limit(1).select(F.lit(-5).cast("long").alias("seq"), F.lit('{"object_id": 1, ').alias("value"), "kafka_ts")
+    write_topic(bad, topic)
+    for _ in range(2):  # the checkpoint stays before the message
+        with pytest.raises(StreamingQueryException, match="message -5 was rejected: unreadable"):
+            run()
+    assert len(published) == 1 and store.rows("enriched_messages").count() == 20
