@@ -8,7 +8,7 @@ Two ways to compute them share the same definitions:
 
 * `refresh_marts` recounts the affected users of one batch over the current vault, then
   upserts (the incremental job);
-* `mart_history` gives, in one pass, every write that refreshing batch after batch would make,
+* `count_history` gives, in one pass, every write that refreshing batch after batch would make,
   without replaying batches. Each CLOSED status row, link and product-category pair is valid
   over a range of load times; an order's contribution to a (user, category) or (user,
   product) count is the intersection of those ranges, and a sweep over range ends evaluates
@@ -198,91 +198,67 @@ def _sweep(ranges: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
     return events.withColumn("level", F.sum("delta").over(w)).where(F.col("_point") == 1).select(*keys, "t", "level")
 
 
-def category_mart_history(
-    affected: DataFrame,
-    status_writes: DataFrame,
-    l_order_user: DataFrame,
-    l_order_product: DataFrame,
-    l_product_category: DataFrame,
-) -> DataFrame:
-    """Every write of the category mart over all batches: user_id, category_name, load_ts,
-    order_cnt, one row wherever a batch's recount of a refreshed user has the row.
+def category_ranges(status_writes: DataFrame, l_order_user: DataFrame, l_order_product: DataFrame, l_product_category: DataFrame) -> DataFrame:
+    """When each order counts for a user and category: user_id, category_name, lo, hi.
 
-    `affected` has user_id and load_ts (one row per batch and refreshed user); link tables
-    carry load_dt; `status_writes` has every status row written per batch. Orders count once
-    per category, so each order's CLOSED ranges are merged first."""
+    Link tables carry load_dt; `status_writes` has every status row written per batch. Orders
+    count once per category, so each order's CLOSED ranges are merged first."""
     merged = merge_ranges(closed_write_ranges(status_writes), ["order_id"])
     ou = l_order_user.select("order_id", "user_id", F.col("load_dt").alias("lu"))
-    points = affected.select("user_id", F.col("load_ts").alias("t")).distinct()
     op = l_order_product.select("order_id", "product_id", F.col("load_dt").alias("lop"))
     pc = l_product_category.select("product_id", "category_name", F.col("load_dt").alias("lpc"))
     # The first load time at which the order reaches the category through some product.
     order_cat = op.join(pc, "product_id").groupBy("order_id", "category_name").agg(F.min(F.greatest("lop", "lpc")).alias("lc"))
-    ranges = (
+    return (
         ou.join(merged, "order_id")
         .join(order_cat, "order_id")
         .select("user_id", "category_name", F.greatest("lo", "lu", "lc").alias("lo"), "hi")
         .where(F.col("lo") < F.col("hi"))
     )
-    keyed_points = ranges.select("user_id", "category_name").distinct().join(points, "user_id")
-    return (
-        _sweep(ranges, keyed_points, ["user_id", "category_name"])
-        .where(F.col("level") >= 1)
-        .select("user_id", "category_name", F.col("t").alias("load_ts"), F.col("level").cast("bigint").alias("order_cnt"))
-    )
 
 
-def product_mart_history(
-    affected: DataFrame,
-    status_writes: DataFrame,
-    l_order_user: DataFrame,
-    l_order_product: DataFrame,
-    s_product_names: DataFrame,
-) -> DataFrame:
-    """Every write of the product mart over all batches: user_id, product_id, load_ts,
-    product_name (valid at that load time), order_cnt. Every valid CLOSED row counts."""
-    ranges = closed_write_ranges(status_writes)
+def product_ranges(status_writes: DataFrame, l_order_user: DataFrame, l_order_product: DataFrame) -> DataFrame:
+    """When each CLOSED row of an order counts for a user and product: user_id, product_id, lo, hi."""
     ou = l_order_user.select("order_id", "user_id", F.col("load_dt").alias("lu"))
-    points = affected.select("user_id", F.col("load_ts").alias("t")).distinct()
     op = l_order_product.select("order_id", "product_id", F.col("load_dt").alias("lop"))
-    prod_ranges = (
-        ou.join(ranges, "order_id")
+    return (
+        ou.join(closed_write_ranges(status_writes), "order_id")
         .join(op, "order_id")
         .select("user_id", "product_id", F.greatest("lo", "lu", "lop").alias("lo"), "hi")
         .where(F.col("lo") < F.col("hi"))
     )
-    keyed_points = prod_ranges.select("user_id", "product_id").distinct().join(points, "user_id")
-    counts = _sweep(prod_ranges, keyed_points, ["user_id", "product_id"]).where(F.col("level") >= 1)
-    names = s_product_names.select("product_id", "productname", "start_dt", "end_dt")
-    return join_as_of(
-        counts.select("user_id", "product_id", F.col("t").alias("load_ts"), "level"), names, "product_id", F.col("_r.load_ts")
-    ).select(
-        "user_id",
-        "product_id",
-        "load_ts",
-        F.col("productname").alias("product_name"),
-        F.col("level").cast("bigint").alias("order_cnt"),
-    )
 
 
-def mart_history(
-    affected: DataFrame,
-    status_writes: DataFrame,
-    l_order_user: DataFrame,
-    l_order_product: DataFrame,
-    l_product_category: DataFrame,
-    s_product_names: DataFrame,
-) -> tuple[DataFrame, DataFrame]:
-    """Writes of both marts over all batches: (product writes, category writes)."""
-    return (
-        product_mart_history(affected, status_writes, l_order_user, l_order_product, s_product_names),
-        category_mart_history(affected, status_writes, l_order_user, l_order_product, l_product_category),
-    )
+def count_history(ranges: DataFrame, affected: DataFrame, key: str) -> DataFrame:
+    """Every write of a mart over all batches: user_id, `key`, load_ts, order_cnt, one row
+    wherever a batch's recount of a refreshed user has the row.
 
+    `affected` has user_id and load_ts (one row per batch and refreshed user)."""
+    keys = ["user_id", key]
+    points = ranges.select(*keys).distinct().join(affected.select("user_id", F.col("load_ts").alias("t")).distinct(), "user_id")
+    counts = _sweep(ranges, points, keys).where(F.col("level") >= 1)
+    return counts.select(*keys, F.col("t").alias("load_ts"), F.col("level").cast("bigint").alias("order_cnt"))
 
-def final_from_writes(writes: DataFrame, keys: list[str]) -> DataFrame:
-    """The mart after all batches: the last write of each key."""
-    return latest_write(writes, keys, [F.col("load_ts")]).drop("load_ts")
+
+def last_counts(ranges: DataFrame, affected: DataFrame, key: str) -> DataFrame:
+    """The last write of each row in `count_history`, without the writes before it.
+
+    A range counts last at the latest refresh that it holds. The latest of these instants over a
+    key's ranges is the key's last write, and just the ranges with that instant hold it. A user's
+    refreshes are one per batch at most, so they fit an array."""
+    refreshes = affected.groupBy("user_id").agg(F.collect_set("load_ts").alias("refreshes"))
+    last = F.array_max(F.filter("refreshes", lambda t: (t >= F.col("lo")) & (t < F.col("hi"))))
+    counts = ranges.join(refreshes, "user_id").select("user_id", key, last.alias("load_ts")).where(F.col("load_ts").isNotNull())
+    counts = counts.groupBy("user_id", key, "load_ts").agg(F.count(F.lit(1)).alias("order_cnt"))
+    return counts.groupBy("user_id", key).agg(F.max(F.struct("load_ts", "order_cnt")).alias("_w")).select("user_id", key, "_w.*")
+
+
+def with_product_names(counts: DataFrame, s_product_names: DataFrame) -> DataFrame:
+    """Product counts with the name that was valid at each count's load time."""
+    names = s_product_names.select("product_id", "productname", "start_dt", "end_dt")
+    return join_as_of(counts, names, "product_id", F.col("_r.load_ts")).select(
+        "user_id", "product_id", "load_ts", F.col("productname").alias("product_name"), "order_cnt"
+    )
 
 
 def write_changes(writes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

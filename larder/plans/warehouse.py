@@ -158,35 +158,27 @@ class OrderWarehouse:
     def affected_users(self) -> DataFrame:
         return V.affected_users(self.closed_order_events())
 
-    @cached_property
-    def product_mart_writes(self) -> DataFrame:
-        """Every write of the product mart over all batches."""
+    def _product_ranges(self) -> DataFrame:
         v = self.vault_rows
-        return M.product_mart_history(
-            self.affected_users(), self.status_writes, v["l_order_user"], v["l_order_product"], v["s_product_names"]
-        )
+        return M.product_ranges(self.status_writes, v["l_order_user"], v["l_order_product"])
 
-    @cached_property
-    def category_mart_writes(self) -> DataFrame:
-        """Every write of the category mart over all batches."""
+    def _category_ranges(self) -> DataFrame:
         v = self.vault_rows
-        return M.category_mart_history(
-            self.affected_users(), self.status_writes, v["l_order_user"], v["l_order_product"], v["l_product_category"]
-        )
+        return M.category_ranges(self.status_writes, v["l_order_user"], v["l_order_product"], v["l_product_category"])
 
-    @property
+    @cached_property
     def mart_writes(self) -> tuple[DataFrame, DataFrame]:
-        return self.product_mart_writes, self.category_mart_writes
+        """Every write of the product mart and of the category mart over all batches."""
+        users = self.affected_users()
+        products = M.count_history(self._product_ranges(), users, "product_id")
+        return M.with_product_names(products, self.vault_rows["s_product_names"]), M.count_history(self._category_ranges(), users, "category_name")
 
     def user_product_counters(self) -> DataFrame:
-        return M.final_from_writes(self.product_mart_writes, ["user_id", "product_id"]).select(
-            "user_id", "product_id", "product_name", "order_cnt"
-        )
+        counts = M.last_counts(self._product_ranges(), self.affected_users(), "product_id")
+        return M.with_product_names(counts, self.vault_rows["s_product_names"]).drop("load_ts")
 
     def user_category_counters(self) -> DataFrame:
-        return M.final_from_writes(self.category_mart_writes, ["user_id", "category_name"]).select(
-            "user_id", "category_name", "order_cnt"
-        )
+        return M.last_counts(self._category_ranges(), self.affected_users(), "category_name").drop("load_ts")
 
     def table(self, name: str) -> DataFrame:
         """Any of the seventeen warehouse tables after all batches."""

@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from larder import entrypoints as E
 from larder.plans.warehouse import OrderWarehouse
-from larder.sources.tables import DOC_LOG_SCHEMA, STAGING_SCHEMA
+from larder.sources.tables import DOC_LOG_SCHEMA, MESSAGE_SCHEMA, STAGING_SCHEMA
 
 LOAD_1 = dt.datetime(2024, 2, 1)
 LOAD_2 = dt.datetime(2024, 2, 2)
@@ -117,3 +118,58 @@ def test_marts(batches):
 def test_events(batches):
     ev = batches[1].closed_order_events().select("seq", "object_id", F.size("products").alias("n")).collect()
     assert sorted((r.object_id, r.n) for r in ev) == [(1, 3), (2, 2), (3, 0)]
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """The same example as an input folder, with one message that is no order."""
+    place = tmp_path_factory.mktemp("example")
+    arrived = lambda batch: (LOAD_1 if batch == 1 else LOAD_2) - dt.timedelta(hours=6)
+    messages = [(seq, value, arrived(batch)) for seq, value, batch in MESSAGES] + [(5, '{"object_type": "note"}', arrived(2))]
+    for name, rows, schema in (
+        ("order_messages", messages, MESSAGE_SCHEMA), ("user_docs", USERS, DOC_LOG_SCHEMA),
+        ("restaurant_docs", RESTAURANTS, DOC_LOG_SCHEMA), ("staged_orders", [], STAGING_SCHEMA),
+    ):
+        spark.createDataFrame(rows, schema).write.parquet(f"{place}/{name}.parquet")
+    return str(place)
+
+
+JAN_31, FEB_1 = dt.date(2024, 1, 31), dt.date(2024, 2, 1)
+EXPECTED = {
+    ("filter_orders", "seq"): {(1,), (2,), (3,), (4,)},
+    ("decode_messages", "seq, kind, object_id, n_items, n_statuses"): {
+        (1, "order", 1, 3, 2), (2, "order", 2, 2, 1), (3, "order", 3, 0, 2), (4, "order", 2, 2, 2), (5, "other", None, None, None),
+    },
+    ("current_restaurant_menus", "*"): {("r1", "p1", "Cafe", "Soup", 0), ("r1", "p2", "Cafe", "Soup", 1), ("r1", "p3", "Cafe", "Drink", 2)},
+    ("order_headers", "order_id, int(cost), final_status, user_login, restaurant_name, n_items"): {
+        (1, 300, "CLOSED", "ann", "Cafe", 3), (2, 160, "CLOSED", "ann", "Cafe", 2), (3, 0, "CLOSED", "bob", "Cafe", 0),
+    },
+    ("order_items", "order_id, position, product_id, product_name, category"): {
+        (1, 0, "p1", "Borscht", "Soup"), (1, 1, "p2", "Ramen", "Soup"), (1, 2, "p1", "Borscht", "Soup"),
+        (2, 0, "p1", "Borscht XL", "Soup"), (2, 1, "p3", "Tea", "Drink"),
+    },
+    ("order_statuses", "order_id, position, status, hour(dttm)"): {
+        (1, 0, "CLOSED", 11), (1, 1, "OPEN", 10), (2, 0, "OPEN", 12), (2, 1, "CLOSED", 9), (3, 0, "OPEN", 13), (3, 1, "CLOSED", 13),
+    },
+    ("upsert_order_events", "batch_day, object_id, action"): {(JAN_31, 1, "insert"), (JAN_31, 2, "insert"), (JAN_31, 3, "insert"), (FEB_1, 2, "update")},
+    ("restaurant_product_popularity", "*"): {("r1", "p1", "Borscht XL", 2), ("r1", "p2", "Ramen", 1), ("r1", "p3", "Tea", 1)},
+    ("user_doc_history", "user_id, name, login, valid_to"): {("u1", "Ann", "ann", None), ("u2", "Bob", "bob", None)},
+}
+
+
+@pytest.mark.parametrize("query, columns", EXPECTED)
+def test_queries_give_the_rows_worked_out_by_hand(spark, folder, query, columns):
+    found = [tuple(r) for r in getattr(E, query)(spark, folder).selectExpr(*columns.split(", ")).collect()]
+    assert len(found) == len(set(found)) and set(found) == EXPECTED[query, columns]
+
+
+def test_changes_per_batch(spark, folder):
+    """The second batch re-sends order 2: its text, cost, status and an item's name change."""
+    found = {(r.batch_day, r.table_name): (r.inserted, r.updated) for r in E.batch_change_counts(spark, folder).collect()}
+    assert len(found) == 34
+    second = {table: n for (day, table), n in found.items() if day == FEB_1 and n != (0, 0)}
+    assert second == {
+        "order_events": (0, 1), "s_order_cost": (1, 1), "s_product_names": (1, 1), "s_order_status": (1, 1),
+        "user_product_counters": (1, 1), "user_category_counters": (1, 1),
+    }
+    assert found[JAN_31, "order_events"] == (3, 0) and found[JAN_31, "l_order_product"] == (4, 0) and found[JAN_31, "s_order_status"] == (5, 0)
