@@ -131,9 +131,11 @@ def refresh_marts_at(
 ) -> tuple[DataFrame, DataFrame]:
     """Like `refresh_marts`, but each user is recounted at its own instant (`users` has
     user_id and as_of). Used when one micro-batch holds several batches: each user is
-    refreshed at the load time of its latest closed order in it."""
+    refreshed at the load time of its latest closed order in it, and links loaded later don't
+    count yet."""
     u = users.select("user_id", "as_of")
-    ou = vault["l_order_user"].select("order_id", "user_id").join(u, "user_id")
+    known = F.col("load_dt") <= F.col("as_of")
+    ou = vault["l_order_user"].select("order_id", "user_id", "load_dt").join(u, "user_id").where(known)
     status = vault["s_order_status"].where(F.col("status") == F.lit(CLOSED)).select("order_id", "start_dt", "end_dt")
     closed = (
         ou.join(status, "order_id")
@@ -141,11 +143,11 @@ def refresh_marts_at(
         .groupBy("user_id", "order_id", "as_of")
         .agg(F.count(F.lit(1)).alias("closed_rows"))
     )
-    op = vault["l_order_product"].select("order_id", "product_id")
-    with_products = closed.join(op, "order_id")
-    pc = vault["l_product_category"].select("product_id", "category_name")
+    op = vault["l_order_product"].select("order_id", "product_id", "load_dt")
+    with_products = closed.join(op, "order_id").where(known).drop("load_dt")
+    pc = vault["l_product_category"].select("product_id", "category_name", "load_dt")
     cat = (
-        with_products.join(pc, "product_id")
+        with_products.join(pc, "product_id").where(known)
         .select("user_id", "category_name", "order_id")
         .distinct()
         .groupBy("user_id", "category_name")
