@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.columns import CLOSED
 from larder.operators.temporal import join_as_of
-from larder.operators.vault import latest_write, upsert_changes
+from larder.operators.vault import upsert_changes
 
 FAR_FUTURE = _dt.datetime(9999, 12, 31)
 
