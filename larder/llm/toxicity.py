@@ -192,8 +192,9 @@ def _evidence(held: list[np.ndarray], toxic: np.ndarray, size: int, prior: float
     return (np.log((counts[1] + prior * rate) / (counts[0] + prior * (1 - rate))) - math.log(rate / (1 - rate))) / 4
 
 
-def fit(texts: list[str], toxic: list[int], folds: int = 4, seed: int = 0) -> Model | None:
-    """Learn from labelled texts; None unless both labels occur.
+def fit(texts: list[str], toxic: list[int], share: float, folds: int = 4, seed: int = 0) -> Model | None:
+    """Learn from labelled texts; None unless both labels occur. `share` is how many of all texts
+    are toxic, between 0 and 1; the given ones may hold either label more often.
 
     The network trains on inputs from evidence of other texts, as it will meet them in new ones.
     A text is represented by its window with the most evidence, whatever its label."""
@@ -219,13 +220,14 @@ def fit(texts: list[str], toxic: list[int], folds: int = 4, seed: int = 0) -> Mo
         x, there = (np.stack([c[i] for c in chosen], axis=1) for i in range(2))
         model.network.train(x, there, np.array([c[2] for c in chosen], np.float32))
         # training saw both labels equally often; texts do not
-        model.network.weights["bias"] += np.float32(np.log(wanted.mean() / (1 - wanted.mean())))
+        model.network.weights["bias"] += np.float32(math.log(share / (1 - share)))
     return model
 
 
 def learn(texts: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_label: int = 2500, longest: int = 100_000) -> Model | None:
     """Fit on the texts of about `per_label` rows of each label (0 and 1) in `labels`, chosen by a
-    hash of their key; None unless both labels occur.
+    hash of their key; None unless both labels occur. Scores follow the toxic share of all rows in
+    `labels`, however many are chosen.
 
     Only this sample, without texts of over `longest` characters, reaches the driver, and no
     other text is moved."""
@@ -240,7 +242,7 @@ def learn(texts: DataFrame, labels: DataFrame, key: str, text: str, label: str,
     table = pa.table({"key": pa.array([r["key"] for r in chosen], pa.int64()), "label": pa.array([r["label"] for r in chosen], pa.int64())})
     given = texts.filter(F.char_length(text) <= longest).select(F.col(key).alias("key"), F.col(text).alias("text"))
     sample = sorted((r["text"], r["label"]) for r in given.join(texts.sparkSession.createDataFrame(table), "key").collect())
-    return fit([t for t, _ in sample], [y for _, y in sample])
+    return fit([t for t, _ in sample], [y for _, y in sample], counts[1] / (counts[0] + counts[1]))
 
 
 def score(texts: DataFrame, key: str, text: str, model: Model | None) -> DataFrame:

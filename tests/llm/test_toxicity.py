@@ -53,3 +53,12 @@ def test_learns_words_and_stems(spark, odd_documents):
     assert len(odd) == odd_documents.count() and all(0 <= r.score <= 1 for r in odd)
     assert score(odd_documents.limit(0), "doc_id", "text", model).count() == 0
     assert learn(df, df.filter("toxic = 0"), "doc_id", "text", "toxic") is None
+
+
+def test_sample_size_leaves_toxic_share(spark, monkeypatch):
+    monkeypatch.setattr(Network, "train", lambda *_: None)  # leaves the bias at its correction
+    # made-up texts, a tenth of them labelled toxic
+    df = spark.range(1000).selectExpr("id AS doc_id", "concat('word', id % 50, ' and more') AS text", "int(id % 10 = 0) AS toxic")
+    for per_label in (2500, 50):
+        model = learn(df, df, "doc_id", "text", "toxic", per_label=per_label)
+        assert np.isclose(model.network.weights["bias"][0], np.log(0.1 / 0.9))
