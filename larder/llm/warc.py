@@ -20,7 +20,7 @@ from larder.session import checkpoint_root
 
 LINE = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD = "page_id long, url string, url_key string, captured_at string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload string"
+RECORD = "page_id long, url string, url_key string, captured_at string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload string, archive string"
 # RFC 4648 alphabet, and the digits that conv() uses for base 32
 BASE32, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
@@ -95,22 +95,23 @@ def _records(content: bytes) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """A row per record of all archives in a folder. Revisits have no payload of their own."""
-    kinds = {"page_id": pa.int64(), "url": pa.string(), "captured_at": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(), "payload_digest": pa.string(), "payload_bytes": pa.int64(), "payload": pa.string()}
+    """A row per record of all archives in a folder, with the archive's path. Revisits have no
+    payload of their own."""
+    kinds = {"page_id": pa.int64(), "url": pa.string(), "captured_at": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(), "payload_digest": pa.string(), "payload_bytes": pa.int64(), "payload": pa.string(), "archive": pa.string()}
     schema = pa.schema(kinds.items())
 
     def batches(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in files:
-            for content in batch.column(0):
+            for path, content in zip(*batch.columns, strict=True):
                 rows = []
                 for record in _records(gzip.decompress(content.as_py())):
-                    rows.append(record)
+                    rows.append(record | {"archive": path.as_py()})
                     if len(rows) == 500:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows = []
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("path", "content")
     columns = ", ".join(c for c in RECORD.split(", ") if not c.startswith("url_key"))
     return files.mapInArrow(batches, columns)
 
@@ -150,29 +151,29 @@ class LoserTree:
             self._replay(winner)
 
 
-def ordered_captures(captures: DataFrame, run: Column) -> DataFrame:
+def ordered_captures(captures: DataFrame, run: str) -> DataFrame:
     """The captures in the order of URL key, time and page, over all partitions.
 
-    `run` says which archive a row comes from. Ranges of the key space are dealt to tasks by URL
+    The column `run` says which archive a row comes from, and is left out of the result. Ranges of the key space are dealt to tasks by URL
     key and time together, so a site with very many captures is spread too; each task merges the
     sorted runs of its range."""
     key = ["url_key", "captured_at", "page_id"]
-    rows = captures.select(*key, *[c for c in captures.columns if c not in key], run.alias("run"))
+    rows = captures.select(*key, *[c for c in captures.columns if c not in key])
     # each archive's part of a range arrives as a sorted run
-    runs = rows.repartitionByRange(*key).sortWithinPartitions("run", *key)
+    runs = rows.repartitionByRange(*key).sortWithinPartitions(run, *key)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
         if table is None or not len(table):
             return
         columns = [table[c].to_pylist() for c in key]
-        names = table["run"].to_pylist()
+        names = table[run].to_pylist()
         starts = [i for i in range(len(names)) if not i or names[i] != names[i - 1]] + [len(names)]
         ranges = [zip(*(c[a:b] for c in columns), range(a, b), strict=True) for a, b in zip(starts, starts[1:], strict=False)]
-        merged = table.take(pa.array([row[-1] for row in LoserTree(ranges)])).drop_columns("run")
+        merged = table.take(pa.array([row[-1] for row in LoserTree(ranges)])).drop_columns(run)
         yield from merged.to_batches(max_chunksize=10000)
 
-    return runs.mapInArrow(merge, rows.drop("run").schema)
+    return runs.mapInArrow(merge, rows.drop(run).schema)
 
 
 def capture_history(pages: DataFrame, key: str, url: str, html: str, captured_at: Column) -> DataFrame:
@@ -185,4 +186,4 @@ def capture_history(pages: DataFrame, key: str, url: str, html: str, captured_at
     folder = f"{checkpoint_root(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
     write_pages(pages, key, url, html, captured_at, folder)
     captures = read_archives(spark, folder).drop("payload").withColumn("url_key", url_key(F.col("url")))
-    return ordered_captures(captures, F.crc32("payload_digest") % 64)
+    return ordered_captures(captures, "archive")

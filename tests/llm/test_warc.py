@@ -1,9 +1,12 @@
 import base64
 import random
+from collections import Counter
+from functools import partial
 from hashlib import sha1
 
 from pyspark.sql import functions as F
 
+from larder.llm import warc
 from larder.llm.warc import LoserTree, capture_history, read_archives, write_pages
 
 # Made-up pages: repeated and empty payloads, text that looks like a record, odd URLs.
@@ -37,6 +40,22 @@ def test_history_is_ordered(spark):
     assert capture_history(pages.limit(0), "page_id", "url", "html", F.timestamp_seconds("page_id")).count() == 0
 
 
+def test_history_merges_a_run_per_archive(spark, monkeypatch):
+    runs, order = Counter(), warc.ordered_captures
+
+    def ordered(captures, run):
+        runs.update(str(r[0]) for r in captures.select(run).collect())
+        return order(captures, run)
+
+    monkeypatch.setattr(warc, "ordered_captures", ordered)
+    monkeypatch.setattr(warc, "write_pages", partial(write_pages, per_file=2))
+    pages = spark.createDataFrame(PAGES, "page_id long, url string, html string")
+    rows = capture_history(pages, "page_id", "url", "html", F.timestamp_seconds(100 - F.col("page_id"))).collect()
+    keys = [(r.url_key, r.captured_at, r.page_id) for r in rows]
+    assert len(keys) == len(PAGES) and keys == sorted(keys)
+    assert len(runs) >= 3 and all(run.endswith(".gz") and n <= 2 for run, n in runs.items())
+
+
 def test_loser_tree_merges_any_runs():
     rng = random.Random(6)
     for count in range(9):
