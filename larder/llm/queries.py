@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import bpe, language, mixing, nearest, secret_scan, shards, simhash, toxicity, vector_dedup, warc
+from larder.llm import bpe, language, mixing, nearest, repeated_text, secret_scan, shards, simhash, toxicity, vector_codes, vector_dedup, warc
+from larder.llm.storage import stored
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -84,3 +86,20 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn(docs, labels, "doc_id", "text", "toxic")
     scores = toxicity.score(docs, "doc_id", "text", model)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def vector_codes_of_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector as 16 codes, with its error, that of its label, and a digest of the codebooks."""
+    codes, books = vector_codes.compress(_read(spark, data_dir, "embeddings"), "vec_id", "embedding", ("label",))
+    codes = stored(codes, "vector-codes")
+    errors = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    code = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select("vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats, in strings of 200 bytes, and a digest of the rest."""
+    cut = repeated_text.cut_repeats(_read(spark, data_dir, "documents"), "doc_id", "text", width=200)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
