@@ -14,14 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.columns import ts_literal
+from larder.plans import days as D
 from larder.plans import marts as M
 from larder.plans import orders as O
 from larder.plans import reports as R
 from larder.plans import staging as S
 from larder.plans import vault as V
-from larder.plans.warehouse import ALL_TABLES, OrderWarehouse
+from larder.plans.warehouse import ALL_TABLES, STAGING, OrderWarehouse
+from larder.operators.temporal import choose_at, resolve_save_log
 from larder.operators.temporal import event_intervals as _event_intervals
 from larder.operators import quality as Q
+from larder.sources.history import TableHistory
 from larder.sources.messages import message_source as read_topic
 from larder.sources.messages import read_messages, write_messages, write_topic
 from larder.sources.tables import read_inputs, read_table
@@ -371,6 +374,18 @@ def restaurant_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.restaurant_top_products(O.headers(typed), O.items(typed))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = _typed(spark, data_dir)
+    return R.products_bought_together(O.headers(typed), O.items(typed))
+
+
+def closed_order_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders closed for revenue reports but not for the marts, or the other way round, at the last load."""
+    wh = warehouse(spark, data_dir)
+    tables = [wh.vault_table(t) for t in ("h_order", "s_order_status", "l_order_product")]
+    return R.closed_order_reconciliation(*tables, O.headers(wh.staged_typed()), ts_literal(_midnight(spark, data_dir)))
+
+
 def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.user_cohort_retention(_headers(spark, data_dir))
 
@@ -485,62 +500,120 @@ class _Pause:
             raise RuntimeError(self.REASON)
 
 
-def _run_order_streams(spark: SparkSession, data_dir: str, jobs: tuple[str, ...], on_written=None) -> OrderStream:
-    """Publish the order messages quarter by quarter, and after each let every job drain what has
-    arrived for it. `jobs` names methods of OrderStream, each fed by the one before."""
+def _run_order_streams(spark: SparkSession, data_dir: str, jobs: tuple[str, ...], max_per_batch: int, on_written=None) -> OrderStream:
+    """Publish the order messages in order of arrival and let every job drain them in micro-batches of
+    at most `max_per_batch` messages. `jobs` names methods of OrderStream, each fed by the one before."""
     t = read_inputs(spark, data_dir)
     store = TableStore(spark, _scratch(spark, "warehouse"))
     stream = OrderStream(store, t["user_docs"], t["restaurant_docs"], t["staged_orders"], on_written=on_written)
     topic = _scratch(spark, "topic")
+    write_topic(t["order_messages"], topic, max_per_batch, writers=1)
     sources = {
-        "load_vault": lambda: store.stream("enriched_messages"),
-        "refresh_marts": lambda: store.stream("closed_order_events"),
+        "load_vault": lambda: store.stream("enriched_messages", max_loads=1),
+        "refresh_marts": lambda: store.stream("closed_order_events", max_loads=1),
     }
-    checkpoints = {job: _scratch(spark, f"ckpt-{job}") for job in jobs}
-    messages = read_table(spark, data_dir, "order_messages").withColumn("quarter", F.trunc("kafka_ts", "quarter"))
-    quarters = [r["quarter"] for r in messages.select("quarter").distinct().orderBy("quarter").collect()]
-    for quarter in quarters:
-        write_topic(messages.where(F.col("quarter").eqNullSafe(F.lit(quarter))), topic, 50000)
-        for job in jobs:
-            run_until_drained(sources.get(job, lambda: read_topic(spark, topic, None)), getattr(stream, job), checkpoints[job])
+    for job in jobs:
+        run_until_drained(sources.get(job, lambda: read_topic(spark, topic, max_per_batch)), getattr(stream, job), _scratch(spark, f"ckpt-{job}"))
     return stream
 
 
-def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_staging(spark: SparkSession, data_dir: str, max_per_batch: int = 1000) -> DataFrame:
     """The staging job under a stream; returns the staging table once the topic is drained."""
-    job = _run_order_streams(spark, data_dir, ("stage",))
+    job = _run_order_streams(spark, data_dir, ("stage",), max_per_batch)
     return job.current_staging().select("object_id", "payload", "object_type", "sent_dttm")
 
 
-def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_replay(spark: SparkSession, data_dir: str, max_per_batch: int = 1000) -> DataFrame:
     """The staging job stopped between two writes of a micro-batch and restarted from its
     checkpoint; returns the final staging table."""
-    job = _run_order_streams(spark, data_dir, ("stage",), on_written=_Pause())
+    job = _run_order_streams(spark, data_dir, ("stage",), max_per_batch, on_written=_Pause())
     return job.current_staging().select("object_id", "payload", "object_type", "sent_dttm")
 
 
-def _row_counts(store, tables) -> DataFrame:
-    parts = [store.read(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows") for t in tables]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def stream_vault(spark: SparkSession, data_dir: str, max_per_batch: int = 3000) -> DataFrame:
+    """The vault job under the stream of enriched messages; returns the rows of all vault tables."""
+    history = _run_order_streams(spark, data_dir, ("stage", "load_vault"), max_per_batch).history
+    return D.side_by_side({t: history.read(t) for t in V.VAULT_TABLES})
 
 
-def stream_vault(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vault job under the stream of enriched messages; returns the row count of each vault table."""
-    return _row_counts(_run_order_streams(spark, data_dir, ("stage", "load_vault")).store, V.VAULT_TABLES)
+def stream_marts(spark: SparkSession, data_dir: str, max_per_batch: int = 3000) -> DataFrame:
+    """The mart refresh under the stream of closed-order events; returns the category mart."""
+    return _run_order_streams(spark, data_dir, ("stage", "load_vault", "refresh_marts"), max_per_batch).history.read("user_category_counters")
 
 
-def stream_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart refresh under the stream of closed-order events; returns the category mart."""
-    return _run_order_streams(spark, data_dir, ("stage", "load_vault", "refresh_marts")).store.read("user_category_counters")
+def stream_chain(spark: SparkSession, data_dir: str, max_per_batch: int = 3000) -> DataFrame:
+    """Every micro-batch through staging, vault and marts before the next; returns the rows of all tables."""
+    stream = _run_order_streams(spark, data_dir, ("chain",), max_per_batch)
+    return D.side_by_side({t: stream.current_staging() if t == STAGING else stream.history.read(t) for t in ALL_TABLES})
+
+
+# -- stored warehouse -------------------------------------------------------------------------
+
+
+def _midnight(spark: SparkSession, data_dir: str) -> _dt.datetime:
+    """The midnight after the last message."""
+    return S.assign_day_batches(read_table(spark, data_dir, "order_messages")).agg(F.max("load_ts")).first()[0]
+
+
+def _history(spark: SparkSession, root: str | None) -> TableHistory:
+    return TableHistory(spark, root or _scratch(spark, "history"))
+
+
+def load_new_days(spark: SparkSession, data_dir: str, first_day: str = "2024-03-25", root: str | None = None) -> DataFrame:
+    """The nightly job: bring a stored warehouse up to date with the days since its last load.
+
+    `root` holds the store; a store without loads first gets the days before `first_day`. Returns every
+    table row that is new or changed."""
+    store, inputs = _history(spark, root), read_inputs(spark, data_dir)
+    if not store.commits:
+        D.load_days(store, inputs, until=_dt.datetime.fromisoformat(first_day))
+    before = list(store.commits)
+    change = D.load_days(store, inputs)
+    return D.differences(store, before, change.since if change else D.NEVER)[0]
+
+
+def roll_back_days(spark: SparkSession, data_dir: str, bad_day: str = "2024-03-18", root: str | None = None) -> DataFrame:
+    """Take a bad day's load and all later ones back out of a stored warehouse (a new store first gets all
+    days). Returns the rows that went (`removed`) and those that stand again (`restored`)."""
+    store = _history(spark, root)
+    if not store.commits:
+        D.load_days(store, read_inputs(spark, data_dir))
+    before = list(store.commits)
+    change = D.roll_back(store, _dt.date.fromisoformat(bad_day))
+    restored, removed = D.differences(store, before, change.since)
+    return removed.withColumn("change", F.lit("removed")).unionAll(restored.withColumn("change", F.lit("restored")))
+
+
+def rebuild_from_staging(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the vault and both marts from the staging table alone; returns the rows of all sixteen."""
+    store = _history(spark, root)
+    if not store.commits:
+        D.load_days(store, read_inputs(spark, data_dir), tables=[STAGING])
+    D.rebuild(store, _midnight(spark, data_dir))
+    return D.side_by_side({t: store.read(t) for t in ALL_TABLES if t != STAGING})
+
+
+def erase_deleted_users(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Blank the names and logins of deleted users in the staging table and the name history, older
+    copies included; returns per user how many rows of each held one."""
+    store, inputs = _history(spark, root), read_inputs(spark, data_dir)
+    if not store.commits:
+        D.load_days(store, inputs, tables=[STAGING, "s_user_names"])
+    saves = choose_at(resolve_save_log(inputs["user_docs"]), ts_literal(_midnight(spark, data_dir)))
+    blanked, left = D.erase_users(store, saves.where(F.col("doc").isNull()).select(F.col("doc_key").alias("user_id")))
+    if left:
+        raise RuntimeError(f"names are gone from the tables, but replaced files of earlier runs still hold them; delete {', '.join(left)}")
+    return blanked
 
 
-def stream_chain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every micro-batch through staging, vault and marts before the next; row counts of all tables."""
-    store = _run_order_streams(spark, data_dir, ("chain",)).store
-    return _row_counts(store, ["order_events"] + V.VAULT_TABLES + ["user_product_counters", "user_category_counters"])
+def reprocess_quarantine(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Check quarantined messages again with today's documents and load those that pass; returns them."""
+    store, inputs = _history(spark, root), read_inputs(spark, data_dir)
+    if not store.commits:
+        D.load_days(store, inputs, tables=[STAGING, D.QUARANTINE])
+    recovered, _ = D.retry_quarantine(store, inputs, _midnight(spark, data_dir))
+    categories = F.transform("items_enriched", lambda i: i["category"]).alias("item_categories")
+    return recovered.select("seq", "object_id", "user_name", "user_login", "restaurant_name", categories, "staged")
 
 
 def quarantine_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,46 +123,6 @@ def refresh_marts(
     return prod_changes, cat_changes
 
 
-def refresh_marts_at(
-    vault: dict[str, DataFrame],
-    users: DataFrame,
-    product_mart: DataFrame | None,
-    category_mart: DataFrame | None,
-) -> tuple[DataFrame, DataFrame]:
-    """Like `refresh_marts`, but each user is recounted at its own instant (`users` has
-    user_id and as_of). Used when one micro-batch holds several batches: each user is
-    refreshed at the load time of its latest closed order in it, and links loaded later don't
-    count yet."""
-    u = users.select("user_id", "as_of")
-    known = F.col("load_dt") <= F.col("as_of")
-    ou = vault["l_order_user"].select("order_id", "user_id", "load_dt").join(u, "user_id").where(known)
-    status = vault["s_order_status"].where(F.col("status") == F.lit(CLOSED)).select("order_id", "start_dt", "end_dt")
-    closed = (
-        ou.join(status, "order_id")
-        .where(F.col("as_of").between(F.col("start_dt"), F.col("end_dt")))
-        .groupBy("user_id", "order_id", "as_of")
-        .agg(F.count(F.lit(1)).alias("closed_rows"))
-    )
-    op = vault["l_order_product"].select("order_id", "product_id", "load_dt")
-    with_products = closed.join(op, "order_id").where(known).drop("load_dt")
-    pc = vault["l_product_category"].select("product_id", "category_name", "load_dt")
-    cat = (
-        with_products.join(pc, "product_id").where(known)
-        .select("user_id", "category_name", "order_id")
-        .distinct()
-        .groupBy("user_id", "category_name")
-        .agg(F.count(F.lit(1)).alias("order_cnt"))
-    )
-    counts = with_products.groupBy("user_id", "product_id", "as_of").agg(F.sum("closed_rows").alias("order_cnt"))
-    names = vault["s_product_names"].select("product_id", "productname", "start_dt", "end_dt")
-    prod = join_as_of(counts, names, "product_id", F.col("_r.as_of")).select(
-        "user_id", "product_id", F.col("productname").alias("product_name"), "order_cnt"
-    )
-    prod_changes = upsert_changes(product_mart, prod, ["user_id", "product_id"], ["product_name", "order_cnt"])
-    cat_changes = upsert_changes(category_mart, cat, ["user_id", "category_name"], ["order_cnt"])
-    return prod_changes, cat_changes
-
-
 # ---------------------------------------------------------------------------------------------
 # All batches in one pass
 
@@ -242,6 +202,22 @@ def count_history(ranges: DataFrame, affected: DataFrame, key: str) -> DataFrame
     return counts.select(*keys, F.col("t").alias("load_ts"), F.col("level").cast("bigint").alias("order_cnt"))
 
 
+def count_changes(ranges: DataFrame, affected: DataFrame, key: str, names: DataFrame | None = None) -> DataFrame:
+    """The writes of `count_history` at which a count can be new, so all that change a mart.
+
+    A refresh finds a new count only if it is the user's first since one of the ranges began or ended.
+    `names` (`key`, start_dt) adds the first refresh since each of these."""
+    keys = ["user_id", key]
+    refreshes = affected.groupBy("user_id").agg(F.collect_set("load_ts").alias("refreshes"))
+    turns = ranges.select(*keys, F.explode(F.array("lo", "hi")).alias("turn"))
+    if names is not None:
+        turns = turns.unionByName(ranges.select(*keys).distinct().join(names.select(key, F.col("start_dt").alias("turn")), key))
+    first = F.array_min(F.filter("refreshes", lambda t: t >= F.col("turn")))
+    points = turns.distinct().join(refreshes, "user_id").select(*keys, first.alias("t")).where(F.col("t").isNotNull()).distinct()
+    counts = _sweep(ranges, points, keys).where(F.col("level") >= 1)
+    return counts.select(*keys, F.col("t").alias("load_ts"), F.col("level").cast("bigint").alias("order_cnt"))
+
+
 def last_counts(ranges: DataFrame, affected: DataFrame, key: str) -> DataFrame:
     """The last write of each row in `count_history`, without the writes before it.
 

@@ -32,14 +32,14 @@ TYPED_COLUMNS = [
 ]
 
 
-def typed_orders(staged: DataFrame) -> DataFrame:
-    """The typed layout of a staging table (object_id, payload, ...)."""
+def typed_orders(staged: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The typed layout of a staging table (object_id, payload, ...). `carry` names columns to keep."""
     v = F.try_parse_json("payload")
 
     def get(path: str, type_name: str = "string"):
         return F.try_variant_get(F.col("_v"), path, type_name)
 
-    return staged.select("object_id", v.alias("_v")).select(
+    return staged.select("object_id", v.alias("_v"), *carry).select(
         F.col("object_id").alias("order_id"),
         parse_time(get("$.payload.date")).alias("order_dt"),
         parse_amount(get("$.payload.cost")).alias("cost"),
@@ -52,6 +52,7 @@ def typed_orders(staged: DataFrame) -> DataFrame:
         get("$.payload.restaurant.name").alias("restaurant_name"),
         get("$.payload.order_items", STAGED_ITEM_TYPE).alias("items"),
         get("$.payload.statuses", STAGED_STATUS_TYPE).alias("statuses"),
+        *carry,
     )
 
 

@@ -430,3 +430,45 @@ def table_statistics(df: DataFrame) -> DataFrame:
     )
     return wide.selectExpr("_rows as rows", stack).select("column_name", "rows", "nulls", "distinct_values", "min_value", "max_value")
 
+
+
+def products_bought_together(headers: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs of products found in one closed order: orders with both, with each, and the lift, which is
+    how many times as often as chance would have them together.
+
+    Pairs are made within each order and counted before they are shuffled, so a product that most
+    orders hold costs no more than others."""
+    closed = headers.where(F.col("final_status") == "CLOSED").select("order_id")
+    products = F.array_sort(F.collect_set("product_id")).alias("products")
+    baskets = items.where(F.col("product_id").isNotNull()).join(closed, "order_id", "left_semi").groupBy("order_id").agg(products)
+    single = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    first = baskets.select("products", F.posexplode("products").alias("at", "product_a"))
+    rest = F.expr("slice(products, at + 2, size(products))")
+    pairs = first.select("product_a", F.explode(rest).alias("product_b")).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    of = lambda side: single.select(F.col("product_id").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))
+    total = closed.agg(F.count(F.lit(1)).alias("n"))
+    lift = F.col("orders_together") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    counted = pairs.join(of("a"), "product_a").join(of("b"), "product_b").crossJoin(F.broadcast(total))  # one row
+    return counted.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def closed_order_reconciliation(h_order: DataFrame, s_order_status: DataFrame, l_order_product: DataFrame, headers: DataFrame, as_of: Column) -> DataFrame:
+    """Orders that reports by final status and the marts treat differently at `as_of`, and why.
+
+    Marts count an order whose timeline says CLOSED and that has products."""
+    closed = s_order_status.where(F.col("status") == "CLOSED").groupBy("order_id").agg(
+        F.max(as_of.between(F.col("start_dt"), F.col("end_dt"))).alias("valid"), F.min(F.col("start_dt") > as_of).alias("later")
+    )
+    stocked = l_order_product.select("order_id").distinct().withColumn("stocked", F.lit(True))
+    known = headers.select("order_id", "user_id", "final_status", "cost")
+    rows = h_order.select("order_id").join(known, "order_id", "left").join(closed, "order_id", "left").join(stocked, "order_id", "left")
+    counted = F.coalesce(F.col("valid") & F.col("stocked"), F.lit(False))
+    reported = F.coalesce(F.col("final_status") == "CLOSED", F.lit(False))
+    cause = (
+        F.when(counted, "not_final")
+        .when(F.col("valid").isNull(), "no_closed_status")
+        .when(F.col("later"), "closed_later")
+        .when(~F.col("valid"), "superseded")
+        .otherwise("no_products")
+    )
+    return rows.where(counted != reported).select("order_id", "user_id", "final_status", "cost", counted.alias("counted"), cause.alias("cause"))

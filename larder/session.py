@@ -17,6 +17,10 @@ REQUIRED_CONF = {
 }
 
 
+# Checkpoint folders of local sessions without `spark.checkpoint.dir`, by application.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def configure(spark: SparkSession) -> SparkSession:
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
@@ -52,7 +56,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         master = spark.sparkContext.master
         if not re.fullmatch(r"local(\[[^]]*\])?", master):
             raise ValueError(f"spark.checkpoint.dir must name a folder that all executors of {master} share")
-        root = tempfile.mkdtemp(prefix="larder-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        # the setting can't be changed once a session runs
+        application = spark.sparkContext.applicationId
+        root = _LOCAL_FOLDERS.get(application) or _LOCAL_FOLDERS.setdefault(application, tempfile.mkdtemp(prefix="larder-ckpt-"))
     spark.sparkContext.setCheckpointDir(root)
     return root

@@ -30,10 +30,13 @@ def _stored(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(MARKER, T.BooleanType()), T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())])
 
 
-def stream_attempts(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:
+def stream_attempts(spark: SparkSession, location: str, schema: T.StructType, max_attempts: int | None = None) -> DataFrame:
     """The rows of every attempt as a stream: each row at least once."""
-    rows = spark.readStream.schema(_stored(schema)).parquet(location)
-    return rows.where(~F.col(MARKER)).drop(MARKER, "batch_id", "attempt")
+    reader = spark.readStream.schema(_stored(schema))
+    if max_attempts:
+        # an attempt has a file for its marker and some for its rows
+        reader = reader.option("maxFilesPerTrigger", 2 * max_attempts)
+    return reader.parquet(location).where(~F.col(MARKER)).drop(MARKER, "batch_id", "attempt")
 
 
 def read_attempts(spark: SparkSession, location: str, schema: T.StructType) -> DataFrame:

@@ -41,7 +41,7 @@ ROW_IDENTITY = {
     "user_category_counters": ["user_id", "category_name"],
     "quarantine": None,
     "enriched_messages": None,
-    "closed_order_events": None,
+    "closed_order_events": ["seq"],
 }
 
 _TS = T.TimestampNTZType()
@@ -119,10 +119,11 @@ class TableStore:
         """The rows that one load wrote."""
         return self.rows(table).where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
 
-    def stream(self, table: str) -> DataFrame:
-        """The rows of all loads as a stream, new loads as they come. The table needs one load
-        at least; a load that was retried may deliver its rows twice."""
-        return stream_attempts(self.spark, self.path(table), SCHEMAS[table])
+    def stream(self, table: str, max_loads: int | None = None) -> DataFrame:
+        """The rows of all loads as a stream, new loads as they come, in micro-batches of about
+        `max_loads` loads if given. The table needs one load at least; a load that was retried may
+        deliver its rows twice."""
+        return stream_attempts(self.spark, self.path(table), SCHEMAS[table], max_loads)
 
     def write(self, table: str, rows: DataFrame, batch_id: int) -> None:
         """Write `rows` as a new attempt of load `batch_id`; it supersedes earlier attempts."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from larder import entrypoints as E
 from larder.plans.staging import canonical_json
 from larder.plans.vault import VAULT_TABLES
+from larder.plans.warehouse import MARTS
 from larder.sources.messages import message_source, write_topic
 from larder.sources.tables import read_inputs
 from larder.sources.warehouse import TableStore
@@ -21,10 +22,16 @@ def rows(df):
 
 
 def test_stream_with_a_crash_equals_batch_staging(spark, smallest):
-    streamed = rows(E.stream_replay(spark, smallest))
+    """At least ten micro-batches, most of which end within a day."""
+    job = E._run_order_streams(spark, smallest, ("stage",), 80, on_written=E._Pause())
+    assert job.store.rows("enriched_messages").select("batch_id").distinct().count() >= 10
+    streamed = rows(job.current_staging())
     batch = rows(E.stage_orders(spark, smallest))
     assert streamed == batch
     assert len({r[0] for r in streamed}) == len(streamed)
+    wanted = E.warehouse(spark, smallest).quarantine().select("seq", "reason")
+    rejected = job.store.read("quarantine").select("seq", "reason").distinct()
+    assert rejected.exceptAll(wanted).isEmpty() and wanted.exceptAll(rejected).isEmpty()
 
 
 def test_message_source_delivers_every_row_once(spark, smallest):
@@ -33,19 +40,16 @@ def test_message_source_delivers_every_row_once(spark, smallest):
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)
 
 
-def test_vault_fed_by_forwarded_messages_equals_the_batch_vault(spark, smallest):
-    store = E._run_order_streams(spark, smallest, ("stage", "load_vault", "refresh_marts")).store
+def test_streamed_vault_and_marts_equal_the_batch_tables(spark, smallest):
+    """Micro-batches cut days, so each of them loads a day again that the one before had begun."""
+    job = E._run_order_streams(spark, smallest, ("stage", "load_vault", "refresh_marts"), 300)
     wanted = E.warehouse(spark, smallest)
-    for table in VAULT_TABLES:
-        streamed = store.read(table)
-        batch = wanted.vault_table(table).select(*streamed.columns)
+    for table in VAULT_TABLES + MARTS:
+        streamed = job.history.read(table)
+        batch = wanted.table(table).select(*streamed.columns)
         assert streamed.exceptAll(batch).isEmpty() and batch.exceptAll(streamed).isEmpty(), table
-    events = store.read("closed_order_events")
-    assert events.count() == wanted.closed_order_events().count()
-    # a user is counted at its latest event, so one whose orders were closed only for a while may have no rows
-    named = wanted.affected_users().select("user_id").distinct()
-    counted = store.read("user_category_counters").select("user_id").distinct()
-    assert counted.join(named, "user_id", "left_anti").isEmpty() and counted.count() > 0.9 * named.count()
+    assert sum("h_order" in c.tables for c in job.history.commits) >= 3
+    assert job.store.read("closed_order_events").count() == wanted.closed_order_events().count()
 
 
 def test_a_rejected_message_can_stop_the_stream(spark, smallest, tmp_path):
