@@ -175,7 +175,8 @@ def cut_repeats(texts: DataFrame, key: str, text: str, width: int = 200, gram: i
             yield pa.RecordBatch.from_arrays([prints, pa.array(at.astype(np.int32)), pa.array(hashes[picked].view(np.int64))], names=["print", "at", "gram"])
 
     picks = given.select("print", "text").mapInArrow(pick, "print long, at int, gram long")
-    often = picks.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # stored, so that a gram with very many places can be dealt to several tasks in the join
+    often = stored(picks.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "shared-grams")
     shared = picks.join(often, "gram").groupBy("print").agg(F.collect_set("at").alias("places"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,8 +226,8 @@ def cut_repeats(texts: DataFrame, key: str, text: str, width: int = 200, gram: i
             yield pa.RecordBatch.from_arrays([d1, d2, first, stop], names=["d1", "d2", "first", "stop"])
 
     span = "d1 long, d2 long, first long, stop long"
-    alone = different.join(crowds, "gram", "left_anti").select("gram", "piece", "d1", "d2")
-    alone = alone.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, span)
+    alone = different.select("gram", "piece", "d1", "d2").repartition("gram").join(crowds, "gram", "left_anti")
+    alone = alone.sortWithinPartitions("gram").mapInArrow(compare, span)
     single = different.join(crowds, "gram", "left_semi").withColumn("first", F.explode(F.expr(f"sequence(0, length(piece) - {width})")))
     string = F.expr(f"substring(piece, first + 1, {width})")
     single = single.select("d1", "d2", F.col("first").cast("long"), F.xxhash64(string).alias("s1"), F.xxhash64(F.lit(1), string).alias("s2"))
