@@ -48,9 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of every document of the mix."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = bpe.encode(docs, "doc_id", "text", vocabulary)
-    ids = F.when(F.col("n_tokens") > 0, F.split("ids", ",").cast("array<int>")).otherwise(F.array().cast("array<int>"))
-    return encoded.select("doc_id", "n_tokens", ids.alias("ids"))
+    return bpe.encode(docs, "doc_id", "text", vocabulary, decoded=False)
 
 
 STAGES = [

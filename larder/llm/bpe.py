@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from array import array
 from collections.abc import Iterator
 from functools import cache, lru_cache
 
@@ -22,6 +23,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.slices import by_bytes
+
 # The split pattern of byte-level BPE vocabularies of this family, with {L}, {N} and {S} for the
 # characters of letters, numbers and white space.
 PIECES = r" ?[{L}]+|'s|'t|'re|'ve|'m|'ll|'d| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -46,7 +49,7 @@ def byte_letters() -> dict[str, int]:
 class Codec:
     """Encoder and decoder of one vocabulary, given as the JSON text of the tokenizers library."""
 
-    def __init__(self, vocabulary_json: str, remembered: int = 1_000_000):
+    def __init__(self, vocabulary_json: str, remembered: int = 1 << 16):
         spec = json.loads(vocabulary_json)
         letters = byte_letters()
         raw = lambda token: bytes(letters[c] for c in token)
@@ -102,8 +105,11 @@ class Codec:
         return tokens
 
     def _backtrack(self, text: str) -> list[int]:
-        lengths, longest = self.lengths, self.matcher.iter_long
-        tokens, at, token = [], 0, next(longest(text))[1]
+        lengths, longest = self.lengths, [0] * len(text)
+        # of the matches that start at a place, the longest ends last
+        for end, token in self.matcher.iter(text):
+            longest[end + 1 - lengths[token]] = token
+        tokens, at, token = [], 0, longest[0]
         open_ = bytearray(b"\1") * (len(text) + 1)
         while at < len(text):
             before = tokens[-1] if tokens else None
@@ -117,28 +123,28 @@ class Codec:
             else:
                 tokens.append(token)
                 at += lengths[token]
-                token = next(longest(text, at))[1] if at < len(text) else None
+                token = longest[at] if at < len(text) else None
         return tokens
 
-    def encode_text(self, text: str) -> str:
-        """Decimal token ids of a text, joined by commas."""
+    def encode_text(self, text: str) -> np.ndarray:
+        """Token ids of a text."""
         known, out = self.known, []
         for part in self.special.split(text) if self.special else [text]:
             if part in self.special_ids:
-                out.append(str(self.special_ids[part]))
+                out.append(np.int32(self.special_ids[part]).tobytes())
                 continue
             # half the size in UTF-16 is the length, if no character needs two units
             pieces = piece_pattern(0xFFFF if len(part.encode("utf-16-le")) == 2 * len(part) else sys.maxunicode)
             for piece in pieces.findall(part):
                 ids = known.get(piece)
                 if ids is None:
-                    ids = ",".join(map(str, self.piece(piece.encode().decode("latin-1"))))
+                    ids = array("i", self.piece(piece.encode().decode("latin-1"))).tobytes()
                     if len(piece) < 64:
                         if len(known) >= self.remembered:
                             known.clear()
                         known[piece] = ids
                 out.append(ids)
-        return ",".join(out)
+        return np.frombuffer(b"".join(out), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids; bytes that are no valid UTF-8 become replacement characters."""
@@ -154,28 +160,30 @@ def codec(vocabulary_json: str) -> Codec:
     return Codec(vocabulary_json)
 
 
-def encode(texts: DataFrame, key: str, text: str, vocabulary_file: str) -> DataFrame:
-    """Encode every whole text and decode the ids again.
+def encode(texts: DataFrame, key: str, text: str, vocabulary_file: str, decoded: bool = True) -> DataFrame:
+    """Encode every whole text and, if wanted, decode the ids again.
 
-    Returns the key, n_tokens, ids (decimal, joined by commas) and decoded (the text of the ids).
-    A null text is empty: no tokens. An added token's string in a text is that token. Rows with
-    equal or null keys are encoded each by itself; an empty table gives an empty result, and
-    other columns are ignored.
+    Returns the key, n_tokens, ids and decoded (the text of the ids). A null text is empty: no
+    tokens. An added token's string in a text is that token. Rows with equal or null keys are encoded
+    each by itself; an empty table gives an empty result, and other columns are ignored.
 
-    `vocabulary_file` is a path on the driver; its content, a few MB, goes to the executors."""
+    `vocabulary_file` is a path on the driver; its content, a few MB, goes to the executors. Tasks
+    work on about 1 MB of text at a time, or on one longer text."""
     with open(vocabulary_file, encoding="utf-8") as f:
         vocabulary = texts.sparkSession.sparkContext.broadcast(f.read())
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(vocabulary.value)
-        for batch in rows:
-            ids = [own.encode_text(t or "") for t in batch.column(1).to_pylist()]
-            arrays = [np.fromstring(i, np.int64, sep=",") for i in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(a) for a in arrays], pa.int64()), pa.array(ids, pa.string()), pa.array(map(own.decode, arrays), pa.string())],
-                names=["key", "n_tokens", "ids", "decoded"],
-            )
+        for part in by_bytes(rows, 1):
+            ids = [own.encode_text(t or "") for t in part.column(1).to_pylist()]
+            sizes = np.array([len(i) for i in ids])
+            bounds = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+            columns = [part.column(0), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(bounds, pa.array(np.concatenate(ids)))]
+            if decoded:
+                columns.append(pa.array(map(own.decode, ids), pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names=["key", "n_tokens", "ids", "decoded"][: len(columns)])
 
     kind = texts.schema[key].dataType.simpleString()
     rows = texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return rows.mapInArrow(batches, f"key {kind}, n_tokens long, ids string, decoded string").withColumnRenamed("key", key)
+    schema = f"key {kind}, n_tokens long, ids array<int>" + ", decoded string" * decoded
+    return rows.mapInArrow(batches, schema).withColumnRenamed("key", key)

@@ -25,9 +25,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts, and digests of the token ids and of the text decoded from them."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoded = bpe.encode(_read(spark, data_dir, "documents"), "doc_id", "text", vocabulary)
-    return encoded.select(
-        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
-    )
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

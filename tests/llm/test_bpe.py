@@ -1,5 +1,6 @@
 import os
 import random
+import timeit
 
 import pytest
 from tokenizers import Tokenizer
@@ -22,7 +23,7 @@ def test_ids_equal_the_library(library):
     texts = ["".join(rng.choices(letters, k=rng.randrange(80))) for _ in range(3000)]
     texts += ["<|endoftext|>x <|endoftext|>", "ab" * 3000, "z" * 5000, *library.get_vocab()][:9000]
     for text in texts:
-        assert own.encode_text(text) == ",".join(map(str, library.encode(text, add_special_tokens=False).ids))
+        assert own.encode_text(text).tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_odd_rows_round_trip(odd_documents, library):
@@ -33,3 +34,16 @@ def test_odd_rows_round_trip(odd_documents, library):
         assert r.decoded == texts[r.doc_id]
         assert r.n_tokens == len(library.encode(texts[r.doc_id], add_special_tokens=False).ids)
     assert encode(odd_documents.limit(0), "doc_id", "text", FILE).count() == 0
+
+
+def test_time_grows_with_the_length_of_a_piece():
+    with open(FILE, encoding="utf-8") as f:
+        own = codec(f.read())
+    letters = random.Random(4).choices("abcdefghijklmnopqrstuvwxyz", k=160_000)
+
+    def seconds(size):
+        piece = "".join(letters[:size])
+        return min(timeit.repeat(lambda: own.piece(piece), number=1, repeat=3))
+
+    own.piece("".join(letters))
+    assert seconds(160_000) < 12 * seconds(20_000)
