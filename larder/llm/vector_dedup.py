@@ -110,7 +110,7 @@ def _compare(least: float):
 
 
 def near_duplicates(
-    rows: DataFrame, key: str, vector: str, label: str, least: float = 0.98, trees: int = 4, leaf: int = 2048, part: int = 4096, sample: int = 32768, seed: int = 3
+    rows: DataFrame, key: str, vector: str, label: str, least: float = 0.98, trees: int = 4, leaf: int = 256, part: int = 4096, sample: int = 32768, seed: int = 3
 ) -> DataFrame:
     """(key, n_links, component_id, kept) of every row.
 
