@@ -211,9 +211,9 @@ def cut_repeats(texts: DataFrame, key: str, text: str, width: int = 200, gram: i
     digests = [F.xxhash64("piece").alias("d1"), F.xxhash64(F.lit(1), "piece").alias("d2")]
     found = packed.select("print", "check", "packed").join(shared, "print").select("print", "check", "packed", "places")
     found = found.mapInArrow(pieces, "print long, check long, start long, gram long, piece binary")
-    found = stored(found.select("*", *digests), "repeated-pieces")
+    found = stored(found.select("*", *digests), "repeated-pieces", "zstd")
 
-    different = stored(found.groupBy("gram", "piece").agg(F.count("*").alias("copies")).select("gram", "piece", "copies", *digests), "different-pieces")
+    different = stored(found.groupBy("gram", "piece").agg(F.count("*").alias("copies")).select("gram", "piece", "copies", *digests), "different-pieces", "zstd")
     crowds = different.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > crowd).select("gram")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
