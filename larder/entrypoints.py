@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +23,11 @@ from larder.plans.warehouse import ALL_TABLES, STAGING, OrderWarehouse
 from larder.operators.temporal import choose_at, resolve_save_log
 from larder.operators.temporal import event_intervals as _event_intervals
 from larder.operators import quality as Q
+from larder.operators.vault import latest_write
 from larder.sources.history import TableHistory
 from larder.sources.messages import message_source as read_topic
-from larder.sources.messages import read_messages, write_messages, write_topic
-from larder.sources.tables import read_inputs, read_table
+from larder.sources.messages import read_messages, write_messages
+from larder.sources.tables import read_inputs, read_table, table_path
 from larder.sources.warehouse import TableStore
 from larder.streaming.jobs import OrderStream, run_until_drained
 
@@ -90,8 +90,14 @@ def stage_orders(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return _stored(spark, "order_events", staged, root).drop("seq")
 
 
-def upsert_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return warehouse(spark, data_dir).staging_changes().select("batch_day", "object_id", "action", "sent_dttm")
+def upsert_order_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge every batch's accepted orders into the staging table, stored below `root`; returns the rows
+    that each batch inserted or updated."""
+    wh, store = warehouse(spark, data_dir), TableStore(spark, root or _scratch(spark, "warehouse"))
+    changes = _kept(spark, wh.staging_changes().withColumn("object_type", F.lit("order")), "staging-changes")
+    store.write(STAGING, wh.staged_orders.withColumn("seq", F.lit(None).cast("long")), 0)
+    store.write(STAGING, latest_write(changes, ["object_id"], [F.col("load_ts")]), 1)
+    return changes.select("batch_day", "object_id", "action", "sent_dttm")
 
 
 def _typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +145,21 @@ def _stored(spark: SparkSession, table: str, rows: DataFrame, root: str | None)
     return store.read(table, stored_keys=True)
 
 
+def _kept(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Rows written once and read back, for a job that uses them several times."""
+    path = _scratch(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _publish_closed_orders(spark: SparkSession, wh: OrderWarehouse, root: str | None) -> DataFrame:
+    """Publish an event per closed order to the topic `closed-orders` below `root`; returns the messages
+    as its readers get them. Publishing again supersedes what was there."""
+    topic = f"{root or _scratch(spark, 'topics')}/closed-orders"
+    write_messages(V.event_messages(wh.closed_order_events()), topic, 0)
+    return read_messages(spark, topic, "seq bigint, object_id bigint, value string")
+
+
 def _vault(name: str):
     def job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
         rows = warehouse(spark, data_dir).vault_rows[name]
@@ -166,9 +187,11 @@ s_order_status = _vault("s_order_status")
 
 
 def load_vault(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """The vault job over all batches: stores the fourteen tables and returns, per table, its
-    rows and its distinct surrogate keys (equal when every business key has exactly one key)."""
+    """The vault job over all batches: stores the fourteen tables, publishes the closed-order events,
+    and returns, per table, its rows and its distinct surrogate keys (equal when every business key has
+    exactly one key)."""
     wh = warehouse(spark, data_dir)
+    _publish_closed_orders(spark, wh, root)
     stored = {t: _stored(spark, t, wh.vault_rows[t], root) for t in V.VAULT_TABLES}
     parts = []
     for t in V.VAULT_TABLES:
@@ -189,9 +212,9 @@ def current_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return sat.where(F.col("end_dt") == F.lit(_dt.datetime(4000, 1, 1)).cast("timestamp_ntz")).select("product_id", "productname", "start_dt")
 
 
-def closed_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = warehouse(spark, data_dir).closed_order_events()
-    return ev.select("seq", "object_id", "order_date", "user_id", "products", "final_status", "sent_dttm")
+def closed_order_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish an event for every accepted message of a closed order; returns the events as read back."""
+    return V.read_events(_publish_closed_orders(spark, warehouse(spark, data_dir), root))
 
 
 def affected_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,10 +261,13 @@ def user_category_counters(spark: SparkSession, data_dir: str, root: str | None
     return _stored(spark, "user_category_counters", warehouse(spark, data_dir).user_category_counters(), root)
 
 
-def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart job over all batches: per batch and mart, rows inserted and updated."""
-    wh = warehouse(spark, data_dir)
-    prod, cat = wh.mart_writes
+def refresh_marts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The mart job over all batches: stores both marts below `root` and returns, per batch and mart, the
+    rows inserted and updated."""
+    root = root or _scratch(spark, "warehouse")
+    prod, cat = (_kept(spark, writes, "mart-writes") for writes in warehouse(spark, data_dir).mart_writes)
+    _stored(spark, "user_product_counters", latest_write(prod, ["user_id", "product_id"], [F.col("load_ts")]), root)
+    _stored(spark, "user_category_counters", latest_write(cat, ["user_id", "category_name"], [F.col("load_ts")]), root)
     pc = M.write_changes(prod, ["user_id", "product_id"], ["product_name", "order_cnt"]).withColumn("mart", F.lit("user_product_counters"))
     cc = M.write_changes(cat, ["user_id", "category_name"], ["order_cnt"]).withColumn("mart", F.lit("user_category_counters"))
     both = pc.select("mart", "load_ts", "action").unionByName(cc.select("mart", "load_ts", "action"))
@@ -452,18 +478,13 @@ def enriched_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closed-order events published as one JSON message each to a folder topic, read back."""
-    out = _scratch(spark, "closed-orders")
-    events = warehouse(spark, data_dir).closed_order_events()
-    write_messages(V.event_messages(events).select("object_id", "value"), out)
-    return spark.read.schema("object_id bigint, value string").parquet(out)
+    return _publish_closed_orders(spark, warehouse(spark, data_dir), None).select("object_id", "value")
 
 
 def message_source(spark: SparkSession, data_dir: str, max_per_batch: int = 50) -> DataFrame:
     """Read the order topic as a stream in micro-batches of at most `max_per_batch` messages,
     stopping once after the second micro-batch and resuming from the checkpoint; returns
-    every message the stream delivered to its sink. Any other failure is raised."""
-    topic = _scratch(spark, "topic")
-    write_topic(read_table(spark, data_dir, "order_messages"), topic, max_per_batch)
+    every message the stream delivered to its sink. A second failure is raised."""
     sink = _scratch(spark, "source-sink")
     ckpt = _scratch(spark, "source-ckpt")
     pause = _Pause()
@@ -472,17 +493,7 @@ def message_source(spark: SparkSession, data_dir: str, max_per_batch: int = 50)
         write_messages(batch, sink, batch_id)
         pause(batch_id, "source", at=(1, "source"))
 
-    def run() -> None:
-        read_topic(spark, topic, max_per_batch).writeStream.foreachBatch(deliver).option(
-            "checkpointLocation", ckpt
-        ).trigger(availableNow=True).start().awaitTermination()
-
-    try:
-        run()
-    except StreamingQueryException as error:
-        if _Pause.REASON not in str(error):
-            raise
-        run()
+    run_until_drained(lambda: read_topic(spark, table_path(data_dir, "order_messages"), max_per_batch), deliver, ckpt, max_restarts=1)
     return read_messages(spark, sink, "seq bigint, value string, kafka_ts timestamp_ntz")
 
 
@@ -501,13 +512,11 @@ class _Pause:
 
 
 def _run_order_streams(spark: SparkSession, data_dir: str, jobs: tuple[str, ...], max_per_batch: int, on_written=None) -> OrderStream:
-    """Publish the order messages in order of arrival and let every job drain them in micro-batches of
-    at most `max_per_batch` messages. `jobs` names methods of OrderStream, each fed by the one before."""
+    """Let every job drain the order messages in micro-batches of at most `max_per_batch` messages. `jobs` names methods of OrderStream, each fed by the one before."""
     t = read_inputs(spark, data_dir)
     store = TableStore(spark, _scratch(spark, "warehouse"))
     stream = OrderStream(store, t["user_docs"], t["restaurant_docs"], t["staged_orders"], on_written=on_written)
-    topic = _scratch(spark, "topic")
-    write_topic(t["order_messages"], topic, max_per_batch, writers=1)
+    topic = table_path(data_dir, "order_messages")
     sources = {
         "load_vault": lambda: store.stream("enriched_messages", max_loads=1),
         "refresh_marts": lambda: store.stream("closed_order_events", max_loads=1),

@@ -229,6 +229,15 @@ def event_messages(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return events.select("seq", "object_id", F.to_json(body, {"ignoreNullFields": "false"}).alias("value"), *carry)
 
 
+def read_events(messages: DataFrame) -> DataFrame:
+    """Closed-order events from their messages, the inverse of `event_messages`."""
+    products = "array<struct<product_id: string, category_name: string>>"
+    body = F.from_json("value", f"sent_dttm string, payload struct<final_status: string, date: string, user_id: string, products: {products}>")
+    return messages.select("seq", "object_id", body.alias("event")).select(
+        "seq", "object_id", F.col("event.payload.date").alias("order_date"), "event.payload.user_id", "event.payload.products", "event.payload.final_status", "event.sent_dttm"
+    )
+
+
 def affected_users(events: DataFrame) -> DataFrame:
     """Users named by a closed-order event, once per batch."""
     return events.select("batch_day", "load_ts", "user_id").where(F.col("user_id").isNotNull()).distinct()

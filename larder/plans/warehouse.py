@@ -93,14 +93,15 @@ class OrderWarehouse:
 
     def staging_changes(self) -> DataFrame:
         """Per batch, the staging rows the upsert inserted or changed: batch_day, load_ts,
-        object_id, action, sent_dttm."""
+        object_id, action, sent_dttm, payload, seq."""
         cand = S.attach_documents(latest_write(self.accepted, ["object_id", "load_ts"], [F.col("seq")]), self.messages).select(
             "object_id",
             "batch_day",
             "load_ts",
             "sent_dttm",
-            S.canonical_json(S.enriched_json()).alias("_payload"),
-        )
+            "seq",
+            S.enriched_json().alias("payload"),
+        ).withColumn("_payload", S.canonical_json(F.col("payload")))
         initial = self.staged_orders.select(
             "object_id",
             F.col("sent_dttm").alias("_init_sent"),
@@ -124,7 +125,7 @@ class OrderWarehouse:
             & prev_type.eqNullSafe(F.lit("order"))
         )
         action = F.when(~exists, F.lit("insert")).when(~same, F.lit("update"))
-        return with_prev.select("batch_day", "load_ts", "object_id", action.alias("action"), "sent_dttm").where(
+        return with_prev.select("batch_day", "load_ts", "object_id", action.alias("action"), "sent_dttm", "payload", "seq").where(
             F.col("action").isNotNull()
         )
 

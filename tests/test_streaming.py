@@ -8,7 +8,7 @@ from larder import entrypoints as E
 from larder.plans.staging import canonical_json
 from larder.plans.vault import VAULT_TABLES
 from larder.plans.warehouse import MARTS
-from larder.sources.messages import message_source, write_topic
+from larder.sources.messages import message_source
 from larder.sources.tables import read_inputs
 from larder.sources.warehouse import TableStore
 from larder.streaming.jobs import OrderStream, run_stream
@@ -56,7 +56,7 @@ def test_a_rejected_message_can_stop_the_stream(spark, smallest, tmp_path):
     t = read_inputs(spark, smallest)
     good = E.warehouse(spark, smallest).accepted.select("seq").limit(20)
     topic, store = str(tmp_path / "topic"), TableStore(spark, str(tmp_path / "tables"))
-    write_topic(t["order_messages"].join(good, "seq", "left_semi"), topic)
+    t["order_messages"].join(good, "seq", "left_semi").write.parquet(topic)
     published = []
     job = OrderStream(
         store, t["user_docs"], t["restaurant_docs"], t["staged_orders"], on_error="fail",
@@ -67,7 +67,7 @@ def test_a_rejected_message_can_stop_the_stream(spark, smallest, tmp_path):
     assert published == [("enriched_messages", 20)]
     # a message made up for the test: cut off in the middle
     bad = t["order_messages"].limit(1).select(F.lit(-5).cast("long").alias("seq"), F.lit('{"object_id": 1, ').alias("value"), "kafka_ts")
-    write_topic(bad, topic)
+    bad.write.parquet(topic, mode="append")
     for _ in range(2):  # the checkpoint stays before the message
         with pytest.raises(StreamingQueryException, match="message -5 was rejected: unreadable"):
             run()
