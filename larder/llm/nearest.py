@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RESULT = "query_id long, vec_id long, score double"
+# A vector is verified once it collides with the query in this share of the arrays.
+AGREEING = 0.85
+# Half the width of the first windows, in standard deviations, and the factor by which they grow.
+START, GROWTH = 1.2, 1.1
 
 
 def usable(vector: str) -> Column:
@@ -40,31 +44,40 @@ class SortedProjections:
         self.order = np.argsort(values, axis=0, kind="stable").T.copy()
         self.sorted = np.take_along_axis(values, self.order.T, axis=0).T.copy()
 
-    def nearest(self, queries: np.ndarray, wanted: int, share: float, start: float = 1.8) -> Iterator[np.ndarray]:
+    def nearest(self, queries: np.ndarray, wanted: int, share: float, together: int = 256) -> Iterator[np.ndarray]:
         """For each query, at least 16 times `wanted` vectors and about `share` of the block: those that
-        collide most often.
-
-        Windows start at `start` standard deviations to each side, which holds most vectors, so the
-        arrays where a vector falls outside are counted: it collides in all others."""
-        hashes, count = self.sorted.shape
+        collide in AGREEING of the arrays, once the windows are wide enough to give so many."""
+        count = len(self.vectors)
         target = min(count, max(16 * wanted, int(share * count)))
         lengths = np.linalg.norm(queries, axis=1, keepdims=True)
         values = np.column_stack([queries / lengths, np.zeros(len(queries))]) @ self.axes
-        width = start / np.sqrt(hashes)
-        # the first windows of all queries at once, then wider ones where they are needed
-        bounds = np.stack([np.searchsorted(line, (own - width, own + width)) for line, own in zip(self.sorted, values.T, strict=True)])
-        for own, (lows, highs) in zip(values, bounds.transpose(2, 1, 0), strict=True):
-            wide = width
-            while True:
-                outside = [part for order, low, high in zip(self.order, lows, highs, strict=True) for part in (order[:low], order[high:])]
-                misses = np.bincount(np.concatenate(outside), minlength=count)
-                most = np.partition(misses, target - 1)[target - 1]
-                # else too few vectors collide in over half of the arrays: widen every window
-                if most * 2 < hashes or wide > 2:
-                    break
-                wide *= 1.3
-                lows, highs = np.transpose([np.searchsorted(line, (v - wide, v + wide)) for line, v in zip(self.sorted, own, strict=True)])
-            yield np.flatnonzero(misses <= most)
+        for at in range(0, len(values), together):
+            yield from self._grow(values[at : at + together], target)
+
+    def _grow(self, values: np.ndarray, target: int) -> list[np.ndarray]:
+        """Widen the windows of each query until `target` vectors collide often enough."""
+        hashes, count = self.sorted.shape
+        allowed, width = hashes - int(np.ceil(AGREEING * hashes)), START / np.sqrt(hashes)
+        # in how many arrays a vector lies outside the window
+        misses, windows = np.empty((len(values), count), np.int32), self._windows(values, width)
+        for query, (lows, highs) in enumerate(windows):
+            outside = [part for order, low, high in zip(self.order, lows, highs, strict=True) for part in (order[:low], order[high:])]
+            misses[query] = np.bincount(np.concatenate(outside), minlength=count)
+        growing = np.arange(len(values))
+        # windows of twice the unit length hold every vector
+        while len(growing := growing[(misses[growing] <= allowed).sum(1) < target]) and width <= 2:
+            width *= GROWTH
+            wider = self._windows(values[growing], width)
+            for query, (lows, highs) in zip(growing, wider, strict=True):
+                old = windows[query]
+                added = [part for order, a, b, c, d in zip(self.order, lows, old[0], old[1], highs, strict=True) for part in (order[a:b], order[c:d])]
+                misses[query] -= np.bincount(np.concatenate(added), minlength=count)
+            windows[growing] = wider
+        return [np.flatnonzero(row <= allowed) for row in misses]
+
+    def _windows(self, values: np.ndarray, width: float) -> np.ndarray:
+        """The first place and the end of each query's window in every array (query, 2, array)."""
+        return np.stack([np.searchsorted(line, (own - width, own + width)) for line, own in zip(self.sorted, values.T, strict=True)]).transpose(2, 1, 0).copy()
 
 
 def _search(wanted: int, share: float):
@@ -87,7 +100,7 @@ def _search(wanted: int, share: float):
     return block
 
 
-def search(queries: DataFrame, vectors: DataFrame, key: str, vector: str, wanted: int = 20, share: float = 0.25, block: int = 8192) -> DataFrame:
+def search(queries: DataFrame, vectors: DataFrame, key: str, vector: str, wanted: int = 20, share: float = 0.2, block: int = 8192) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query, the `wanted` vectors found with the
     largest inner product, itself left out; ties go to the smaller key.
 

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from larder.llm.nearest import search
+from larder.llm.nearest import SortedProjections, search
 from larder.llm.vector_dedup import near_duplicates
 
 SCHEMA = "vec_id long, embedding array<float>, label int, links int"
@@ -59,3 +59,13 @@ def test_search_recall_and_ties(vectors):
     assert hits >= 0.9 * 10 * len(got)
     assert search(vectors, vectors.limit(0), "vec_id", "embedding").count() == 0
     assert search(vectors.filter("vec_id = 3"), vectors.filter("vec_id in (3, 4, 1001)"), "vec_id", "embedding").count() == 1
+
+
+def test_windows_grow_until_a_small_share_collides():
+    vectors = np.random.default_rng(2).standard_normal((3000, 48))
+    queries, hits, seen = vectors[:60], 0, 0
+    for query, near in zip(queries, SortedProjections(vectors).nearest(queries, 10, 0.2, together=25), strict=True):
+        assert len(near) >= 600
+        seen += len(near)
+        hits += len(np.intersect1d(near, np.argsort(-(vectors @ query))[:10]))
+    assert hits >= 0.9 * 600 and seen <= 0.35 * 60 * 3000
