@@ -4,13 +4,14 @@ Two texts are as alike as the character n-grams (of every length up to 3) that b
 blended spectrum kernel on n-gram presence. A bounded sample of labelled texts serves as Nystrom
 landmarks, and kernel ridge regression learns one score per language against the rest. Since the
 kernel is an inner product of presence vectors, landmarks and regression fold into one weight per
-n-gram and language, and a batch of texts is scored by one sparse-by-dense matrix product.
+n-gram and language, and texts are scored in batches, by one matrix product each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,8 @@ CLASSES = 64
 SPACE = CLASSES**3 + CLASSES**2 + CLASSES
 # A text is read in windows of about this many characters, so long texts look like short ones.
 WINDOW = 1000
+# So many windows are scored by one matrix product.
+PRODUCT = 256
 
 
 def _letter_classes() -> np.ndarray:
@@ -62,13 +65,30 @@ class Model:
     languages: tuple[str, ...]
     weights: np.ndarray  # SPACE x languages
 
-    def score(self, text: str) -> np.ndarray:
-        """The mean over windows of each language's regression value (about 1 for its own)."""
-        windows = ngrams(text)
-        sizes = np.array([len(w) for w in windows])
-        grams = np.concatenate(windows)
-        sums = np.add.reduceat(self.weights[grams], np.cumsum(sizes) - sizes)
-        return (sums / np.sqrt(sizes)[:, None]).mean(0)
+    def scores(self, texts: list[str]) -> np.ndarray:
+        """For each text with a letter, the mean over its windows of each language's regression value
+        (about 1 for its own)."""
+        parts = []
+        # so much text at a time that its n-grams stay small
+        for _, part in groupby(zip(np.cumsum([len(t) for t in texts]) // (PRODUCT * WINDOW), texts, strict=True), lambda p: p[0]):
+            windows = [ngrams(text) for _, text in part]
+            counts = np.array([len(w) for w in windows])
+            flat = [w for of_text in windows for w in of_text]
+            values = np.concatenate([self._product(flat[i : i + PRODUCT]) for i in range(0, len(flat), PRODUCT)])
+            parts.append(np.add.reduceat(values, np.cumsum(counts) - counts) / counts[:, None])
+        return np.concatenate(parts)
+
+    def _product(self, windows: list[np.ndarray]) -> np.ndarray:
+        """Presence vectors of unit length (a row per window) times the weights."""
+        sizes, grams = np.array([len(w) for w in windows]), np.concatenate(windows)
+        # columns for the n-grams that occur
+        column = np.zeros(SPACE, np.int32)
+        column[grams] = 1
+        held = np.flatnonzero(column)
+        column[held] = np.arange(len(held))
+        present = np.zeros((len(windows), len(held)), np.float32)
+        present[np.repeat(np.arange(len(windows)), sizes), column[grams]] = np.repeat(1 / np.sqrt(sizes), sizes)
+        return present @ self.weights[held]
 
 
 def _some(windows: list[np.ndarray], most: int, rng: np.random.Generator) -> list[np.ndarray]:
@@ -131,18 +151,17 @@ def predicted(text: Column, model: Model | None) -> Column:
     no model. Equal texts get equal results."""
     shared = SparkContext.getOrCreate().broadcast(model)  # SPACE weights per language
 
-    def one(value: str | None) -> tuple[str, float]:
-        own = shared.value
-        if own is None or not value or not any(map(str.isalpha, value)):
-            return UNKNOWN, 0.0
-        scores = own.score(value)
-        best = int(scores.argmax())
-        return own.languages[best], float(np.clip(scores[best], 0, 1))
-
     @F.pandas_udf("lang_pred string, score double")
     def of_texts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = shared.value
         for texts in batches:
-            yield pd.DataFrame(list(map(one, texts)), columns=["lang_pred", "score"])
+            found = pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0}, index=range(len(texts)))
+            known = [i for i, text in enumerate(texts) if own and text and any(map(str.isalpha, text))]
+            if known:
+                scores = own.scores([texts.iloc[i] for i in known])
+                found.loc[known, "lang_pred"] = np.array(own.languages, object)[scores.argmax(1)]
+                found.loc[known, "score"] = scores.max(1).clip(0, 1).astype(float)
+            yield found
 
     # else a filter on the result would score every text a second time
     return of_texts.asNondeterministic()(text)

@@ -1,6 +1,8 @@
 import random
 
-from larder.llm.language import learn, predict
+import numpy as np
+
+from larder.llm.language import PRODUCT, SPACE, WINDOW, Model, learn, ngrams, predict
 
 # Made-up words in the manner of two languages.
 WORDS = {"xa": ["the", "with", "shing", "tion"], "xb": ["ñado", "que", "ción", "los"]}
@@ -24,3 +26,12 @@ def test_no_labels_means_unknown(spark):
     df = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     model = learn(df, "doc_id", "text", "lang")
     assert model is None and predict(df, "doc_id", "text", model).first().lang_pred == "und"
+
+
+def test_batches_score_as_single_windows_do():
+    """Short texts and one that fills several matrix products, against plain sums of weights."""
+    rng = random.Random(4)
+    model = Model(("xa", "xb"), np.random.default_rng(4).standard_normal((SPACE, 2)).astype(np.float32))
+    texts = ["".join(rng.choices("abcdeñ ", k=n)) + "a" for n in (0, 5, 700, WINDOW * (PRODUCT + 40), 3)]
+    wanted = [np.mean([model.weights[w].sum(0) / np.sqrt(len(w)) for w in ngrams(t)], axis=0) for t in texts]
+    assert np.allclose(model.scores(texts), wanted, atol=1e-3)
