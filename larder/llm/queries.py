@@ -39,9 +39,10 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a mix of the sources takes, at weights 5, 2, 1."""
+    """How many words of each document a mix of the sources takes, at weights 5, 2, 1, and the output
+    shard and the place in it of every time that it is drawn."""
     mixed = mixing.mix(_read(spark, data_dir, "documents").select("doc_id", "text", "source"), "doc_id", "text", "source")
-    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"))
+    return mixed.select("row.doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"), "draws")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
