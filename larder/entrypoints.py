@@ -16,9 +16,11 @@ from larder.functions.columns import ts_literal
 from larder.plans import days as D
 from larder.plans import marts as M
 from larder.plans import orders as O
+from larder.plans import planning as P
 from larder.plans import reports as R
 from larder.plans import staging as S
 from larder.plans import vault as V
+from larder.plans.message_fields import message_fields as _message_fields
 from larder.plans.warehouse import ALL_TABLES, STAGING, OrderWarehouse
 from larder.operators.temporal import choose_at, resolve_save_log
 from larder.operators.temporal import event_intervals as _event_intervals
@@ -29,6 +31,7 @@ from larder.sources.messages import message_source as read_topic
 from larder.sources.messages import read_messages, write_messages
 from larder.sources.tables import read_inputs, read_table, table_path
 from larder.sources.warehouse import TableStore
+from larder.streaming.alerts import StalledOrders
 from larder.streaming.jobs import OrderStream, run_until_drained
 
 # Default instants of the point-in-time queries.
@@ -634,3 +637,30 @@ def quarantine_reasons_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.join(per_day, "batch_day").select(
         "batch_day", "reason", "rejected", "messages", (F.col("rejected") / F.col("messages")).alias("share")
     )
+
+
+def message_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that order messages carry, with its JSON kinds and the time it was seen."""
+    return _message_fields(read_table(spark, data_dir, "order_messages"))
+
+
+def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products per user that the user's closed orders never held and similar orders did."""
+    typed = _typed(spark, data_dir)
+    headers = _kept(spark, O.headers(typed).select("order_id", "user_id", "final_status"), "order-headers")
+    return P.recommend_products(headers, _kept(spark, O.items(typed).select("order_id", "product_id"), "order-items"))
+
+
+def forecast_orders(spark: SparkSession, data_dir: str, from_day: str = "2024-03-25") -> DataFrame:
+    """Expected orders per restaurant and hour of the week from `from_day`, beside the actual ones."""
+    headers = _kept(spark, O.headers(_typed(spark, data_dir)).select("restaurant_id", "order_dt"), "order-times")
+    return P.forecast_orders(headers, from_day)
+
+
+def stalled_orders(spark: SparkSession, data_dir: str, patience: str = "2 hours", max_per_batch: int = 3000, on_written=None) -> DataFrame:
+    """Alerts on open orders without a message for over `patience`, raised while the topic streams in."""
+    t = read_inputs(spark, data_dir)
+    job = StalledOrders(spark, _scratch(spark, "stalled-orders"), t["user_docs"], t["restaurant_docs"], patience, on_written)
+    topic = table_path(data_dir, "order_messages")
+    run_until_drained(lambda: read_topic(spark, topic, max_per_batch), job, _scratch(spark, "ckpt-stalled-orders"))
+    return job.rows("alerts").drop("batch_id")
