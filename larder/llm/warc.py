@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import uuid
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,8 @@ from larder.session import checkpoint_root
 LINE = "\r\n"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "page_id long, url string, url_key string, captured_at string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload string, archive string"
+# The most captures, on average, that one task merges.
+RANGE = 100_000
 # RFC 4648 alphabet, and the digits that conv() uses for base 32
 BASE32, DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 
@@ -45,7 +48,7 @@ def write_pages(pages: DataFrame, key: str, url: str, html: str, captured_at: Co
     """Write a WARC record for every page to gzipped archives of at most `per_file` records.
 
     Of pages with equal payloads, the one with the smallest key is a response and the others are
-    revisits of it, without payload. A null payload is empty. Keys must be unique. White space
+    revisits of it, without payload. A null payload is empty. Pages that share a key have a record each. White space
     and control characters in URLs are percent-encoded, so they can't end a header."""
     rows = pages.select(
         F.col(key).cast("long").alias("id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("html"),
@@ -75,15 +78,15 @@ def write_pages(pages: DataFrame, key: str, url: str, html: str, captured_at: Co
     rows.select(record.alias("value")).write.option("maxRecordsPerFile", per_file).option("compression", "gzip").text(folder, lineSep=LINE * 2)
 
 
-def _records(content: bytes) -> Iterator[dict]:
-    """The records of one archive; lengths in the headers say where each ends."""
-    at = 0
-    while at < len(content):
-        end = content.index(b"\r\n\r\n", at)
-        head = dict(line.split(": ", 1) for line in content[at:end].decode().split(LINE)[1:])
-        size = int(head["Content-Length"])
-        block, at = content[end + 4 : end + 4 + size], end + 8 + size
-        http, _, payload = block.partition(b"\r\n\r\n")
+def _records(archive: BinaryIO) -> Iterator[dict]:
+    """The records of one archive, unpacked one at a time; lengths in the headers say where each ends."""
+    while archive.readline():  # the version line
+        head = {}
+        while line := archive.readline().rstrip(b"\r\n"):
+            name, _, value = line.decode().partition(": ")
+            head[name] = value
+        http, _, payload = archive.read(int(head["Content-Length"])).partition(b"\r\n\r\n")
+        archive.read(4)  # the two line ends after a record
         number = lambda name: int(head[name].rpartition(":")[2].rstrip(">")) if name in head else None
         yield {
             "page_id": number("WARC-Record-ID"), "url": head.get("WARC-Target-URI"), "captured_at": head["WARC-Date"],
@@ -94,21 +97,26 @@ def _records(content: bytes) -> Iterator[dict]:
         }
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """A row per record of all archives in a folder, with the archive's path. Revisits have no
-    payload of their own."""
+    payload of their own; without `payloads`, no row has one.
+
+    A task holds one packed archive and about a megabyte of records (or one longer record)."""
     kinds = {"page_id": pa.int64(), "url": pa.string(), "captured_at": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(), "payload_digest": pa.string(), "payload_bytes": pa.int64(), "payload": pa.string(), "archive": pa.string()}
     schema = pa.schema(kinds.items())
 
     def batches(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in files:
             for path, content in zip(*batch.columns, strict=True):
-                rows = []
-                for record in _records(gzip.decompress(content.as_py())):
+                rows, size = [], 0
+                for record in _records(gzip.open(pa.BufferReader(content.as_buffer()))):
+                    if not payloads:
+                        record["payload"] = None
                     rows.append(record | {"archive": path.as_py()})
-                    if len(rows) == 500:
+                    size += 1000 + len(record["payload"] or "")
+                    if size >= 1 << 20:
                         yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows = []
+                        rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("path", "content")
@@ -151,16 +159,16 @@ class LoserTree:
             self._replay(winner)
 
 
-def ordered_captures(captures: DataFrame, run: str) -> DataFrame:
+def ordered_captures(captures: DataFrame, run: str, ranges: int) -> DataFrame:
     """The captures in the order of URL key, time and page, over all partitions.
 
-    The column `run` says which archive a row comes from, and is left out of the result. Ranges of the key space are dealt to tasks by URL
-    key and time together, so a site with very many captures is spread too; each task merges the
-    sorted runs of its range."""
+    The column `run` says which archive a row comes from, and is left out of the result. The key space
+    is cut into as many `ranges`, by URL key and time together, so a site with very many captures is
+    spread too. Each task merges the sorted runs of its range, which it holds in memory."""
     key = ["url_key", "captured_at", "page_id"]
     rows = captures.select(*key, *[c for c in captures.columns if c not in key])
     # each archive's part of a range arrives as a sorted run
-    runs = rows.repartitionByRange(*key).sortWithinPartitions(run, *key)
+    runs = rows.repartitionByRange(ranges, *key).sortWithinPartitions(run, *key)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
@@ -185,5 +193,6 @@ def capture_history(pages: DataFrame, key: str, url: str, html: str, captured_at
     spark = pages.sparkSession
     folder = f"{checkpoint_root(spark).rstrip('/')}/archives-{uuid.uuid4().hex}"
     write_pages(pages, key, url, html, captured_at, folder)
-    captures = read_archives(spark, folder).drop("payload").withColumn("url_key", url_key(F.col("url")))
-    return ordered_captures(captures, "archive")
+    captures = read_archives(spark, folder, payloads=False).drop("payload").withColumn("url_key", url_key(F.col("url")))
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-pages.count() // RANGE))
+    return ordered_captures(captures, "archive", ranges)

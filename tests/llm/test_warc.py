@@ -1,5 +1,8 @@
 import base64
+import gzip
+import io
 import random
+import tracemalloc
 from collections import Counter
 from functools import partial
 from hashlib import sha1
@@ -32,6 +35,28 @@ def test_archives_round_trip(spark, tmp_path):
         assert (read[i].payload_bytes, read[i].payload_digest) == (len(data), base64.b32encode(sha1(data).digest()).decode())
 
 
+def test_few_huge_pages_are_read_one_at_a_time():
+    """Records made up for the test: 60 pages of 2 MB in one archive, of which only one is unpacked."""
+    block = b"Content-Length: 2000000\r\n\r\n" + b"x" * 2000000
+    head = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{}>\r\nWARC-Date: x\r\nWARC-Payload-Digest: sha1:x\r\nContent-Length: {}\r\n\r\n"
+    record = lambda i: head.format(i, len(block)).encode() + block + b"\r\n\r\n"
+    packed = gzip.compress(b"".join(map(record, range(60))), 1)
+    tracemalloc.start()
+    try:
+        for i, found in enumerate(warc._records(gzip.open(io.BytesIO(packed)))):
+            assert (found["page_id"], len(found["payload"])) == (i, 2000000)
+        assert i == 59 and tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_repeated_page_ids_keep_their_rows(spark):
+    """A page given twice has two captures, both responses."""
+    pages = spark.createDataFrame([PAGES[0], PAGES[0], PAGES[3]], "page_id long, url string, html string")
+    rows = capture_history(pages, "page_id", "url", "html", F.timestamp_seconds("page_id")).collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to) for r in rows) == [(1, "response", None), (1, "response", None), (4, "revisit", 1)]
+
+
 def test_history_is_ordered(spark):
     pages = spark.createDataFrame(PAGES * 1, "page_id long, url string, html string")
     rows = capture_history(pages, "page_id", "url", "html", F.timestamp_seconds(100 - F.col("page_id"))).collect()
@@ -43,9 +68,9 @@ def test_history_is_ordered(spark):
 def test_history_merges_a_run_per_archive(spark, monkeypatch):
     runs, order = Counter(), warc.ordered_captures
 
-    def ordered(captures, run):
+    def ordered(captures, run, ranges):
         runs.update(str(r[0]) for r in captures.select(run).collect())
-        return order(captures, run)
+        return order(captures, run, ranges)
 
     monkeypatch.setattr(warc, "ordered_captures", ordered)
     monkeypatch.setattr(warc, "write_pages", partial(write_pages, per_file=2))
