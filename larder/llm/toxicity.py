@@ -1,10 +1,10 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention pooling.
 
-The network reads a text word by word. Each word comes with two inputs learnt from labelled texts:
-how much the word itself, and how much its most telling run of characters, speaks for the toxic
-label. Characters catch stems that the labelled texts never showed in that very word. All
-overlapping windows of a text are scored; the highest score is the text's. Everything is trained
-in numpy.
+The network reads a text word by word. A word comes as the mean of its characters' vectors, which are
+trained together with the network and see capitals, accents and punctuation, and with two inputs
+learnt from labelled texts: how much the word itself, and how much its most telling run of
+characters, speaks for the toxic label. All overlapping windows of a text are scored; the highest
+score is the text's. Everything is trained in numpy.
 """
 
 from __future__ import annotations
@@ -19,7 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_BITS, GRAM_BITS, GRAM = 22, 22, 5
-WINDOW, STRIDE, INPUTS, HIDDEN = 64, 32, 2, 8
+WINDOW, STRIDE, HIDDEN = 64, 32, 8
+# Inputs per word: from labels, and from its characters.
+EVIDENCE, LETTERS = 2, 4
+INPUTS = EVIDENCE + LETTERS
 # Texts are read in groups of about this many bytes, which bounds memory.
 GROUP = 1 << 21
 
@@ -31,27 +34,52 @@ def _hash(values: np.ndarray, bits: int) -> np.ndarray:
     return ((values.astype(np.uint32) * np.uint32(2654435761)) >> np.uint32(32 - bits)).astype(np.int32)
 
 
-def read_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words (runs of letters, digits and other scripts) of all texts, in lower case.
+@dataclass
+class Words:
+    """Words (runs of letters, digits and other scripts) of some texts, and the characters from each
+    word to the next, punctuation included."""
+
+    words: np.ndarray  # a number per word, whatever its case
+    grams: np.ndarray  # a number per character run
+    characters: np.ndarray  # bytes, 0 for white space
+    starts: np.ndarray  # where each word starts in `grams` and `characters`
+    ends: np.ndarray  # where its characters end
+    counts: np.ndarray  # words per text
+
 
-    Returns a number per word, a number per character run, where each word's runs start, and
-    the number of words per text."""
-    parts = [t.encode().lower() + b" " for t in texts]
+def read_words(texts: list[str]) -> Words:
+    parts = [t.encode() + b" " for t in texts]
     data = np.frombuffer(b"".join(parts) + b" " * GRAM, np.uint8)
+    characters, data = np.where(data > 32, data, 0).astype(np.uint8), np.frombuffer(data.tobytes().lower(), np.uint8)
     letter = _LETTER[data]
     data = np.where(letter, data, 32).astype(np.uint32)
     starts = np.flatnonzero(letter & ~np.concatenate([[False], letter[:-1]]))
     ends = np.cumsum([len(p) for p in parts])
     counts = np.diff(np.searchsorted(starts, np.concatenate([[0], ends])))
     if not len(starts):
-        return np.zeros(0, np.int32), np.zeros(0, np.int32), starts, counts
+        return Words(np.zeros(0, np.int32), np.zeros(0, np.int32), characters, starts, starts, counts)
     first = starts[0]
     grams = np.zeros(len(data) - GRAM - first, np.uint32)
     for k in range(GRAM):
         grams = grams * np.uint32(16777619) ^ data[first + k : first + k + len(grams)]
     place = np.arange(first, len(data) - GRAM) - np.repeat(starts, np.diff(np.append(starts, len(data) - GRAM)))
     sums = np.where(letter[first : len(letter) - GRAM], data[first : len(data) - GRAM] * _PLACES[place & 31], 0).astype(np.uint32)
-    return _hash(np.add.reduceat(sums, starts - first), WORD_BITS), _hash(grams, GRAM_BITS), starts - first, counts
+    ends = np.minimum(np.repeat(ends, counts), np.append(starts[1:], len(data)))
+    return Words(_hash(np.add.reduceat(sums, starts - first), WORD_BITS), _hash(grams, GRAM_BITS), characters[first:], starts - first, ends - first, counts)
+
+
+def _per_word(values: np.ndarray, words: Words) -> np.ndarray:
+    """Sums of a value per character over the characters of each word."""
+    return np.add.reduceat(values, np.column_stack([words.starts, words.ends]).reshape(-1))[::2]
+
+
+def letter_shares(words: Words, first: int, last: int) -> np.ndarray:
+    """How much of each word from `first` to before `last`, all of one text, every byte makes up."""
+    sizes = words.ends[first:last] - words.starts[first:last]
+    at = np.repeat(np.arange(last - first) * 256, sizes) + words.characters[words.starts[first] : words.ends[last - 1]]
+    counts = np.bincount(at, minlength=(last - first) * 256).reshape(-1, 256)
+    counts[:, 0] = 0
+    return counts / counts.sum(1, keepdims=True)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -65,6 +93,7 @@ class Network:
         rng = np.random.default_rng(seed)
         draw = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
         self.weights = {f"{name}{way}": value for way in "fb" for name, value in (("w", draw(INPUTS, 3 * HIDDEN)), ("u", draw(HIDDEN, 3 * HIDDEN)), ("c", np.zeros(3 * HIDDEN, np.float32)))}
+        self.weights["letters"] = draw(256, LETTERS) * np.float32(4)
         self.weights |= {"attend": draw(2 * HIDDEN), "out": draw(2 * HIDDEN), "bias": np.zeros(1, np.float32)}
 
     def _layer(self, x: np.ndarray, way: str, steps: list | None) -> np.ndarray:
@@ -90,9 +119,32 @@ class Network:
         pooled = np.einsum("tb,tbh->bh", focus, states)
         return _sigmoid(pooled @ self.weights["out"] + self.weights["bias"][0]), states, focus, pooled
 
-    def gradients(self, x: np.ndarray, there: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
+    def best_windows(self, evidence: np.ndarray, read: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's highest score of a window, and that window's first word."""
+        best, at = np.zeros(len(read.counts)), np.zeros(len(read.counts), np.int64)
+        if not len(evidence):
+            return best, at
+        sizes = _per_word((read.characters > 0).astype(np.float32), read)
+        letters = self.weights["letters"] * (np.arange(256) > 0)[:, None]
+        values = np.column_stack([evidence, *(_per_word(part[read.characters], read) / sizes for part in letters.T)])
+        starts, owners, ends = windows(read.counts)
+        for cut in range(0, len(starts), 4096):
+            part = slice(cut, cut + 4096)
+            scores = self.forward(*gather(values, starts[part], ends[part]))[0]
+            order = np.argsort(scores, kind="stable")  # of several windows of a text, the best is set last
+            order = order[scores[order] > best[owners[part][order]]]
+            best[owners[part][order]], at[owners[part][order]] = scores[order], starts[part][order]
+        return best, at
+
+    def embed(self, evidence: np.ndarray, shares: np.ndarray) -> np.ndarray:
+        """The inputs of words, from their evidence and their letters' shares."""
+        return np.concatenate([evidence, shares @ self.weights["letters"]], axis=-1)
+
+    def gradients(self, evidence: np.ndarray, shares: np.ndarray, there: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross-entropy, by backpropagation through time."""
         steps: dict = {}
+        x = self.embed(evidence, shares)
+        inputs = np.zeros_like(x)
         given, states, focus, pooled = self.forward(x, there, steps)
         error = (given - wanted) / len(wanted)
         found = {"out": pooled.T @ error, "bias": error.sum(keepdims=True)}
@@ -115,18 +167,20 @@ class Network:
                 dw += x[t].T @ d_given
                 du += before.T @ d_kept
                 dc += d_given.sum(0)
+                inputs[t] += d_given @ self.weights["w" + way].T
                 flow = flow * keep + d_kept @ u.T
             found |= {"w" + way: dw, "u" + way: du, "c" + way: dc}
+        found["letters"] = shares.reshape(-1, 256).T @ inputs[..., EVIDENCE:].reshape(-1, LETTERS)
         return found
 
-    def train(self, x: np.ndarray, there: np.ndarray, wanted: np.ndarray, steps: int = 400, batch: int = 256, rate: float = 0.01, seed: int = 0) -> None:
+    def train(self, evidence: np.ndarray, shares: np.ndarray, there: np.ndarray, wanted: np.ndarray, steps: int = 200, batch: int = 256, rate: float = 0.01, seed: int = 0) -> None:
         """Adam over random batches with as many toxic as other windows."""
         rng = np.random.default_rng(seed)
         sides = [np.flatnonzero(wanted == y) for y in (0, 1)]
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
         for step in range(1, steps + 1):
             rows = np.concatenate([rng.choice(s, batch // 2) for s in sides])
-            for name, slope in self.gradients(x[:, rows], there[:, rows], wanted[rows]).items():
+            for name, slope in self.gradients(evidence[:, rows], shares[:, rows].astype(np.float32), there[:, rows], wanted[rows]).items():
                 first[name] += 0.1 * (slope - first[name])
                 second[name] += 0.001 * (slope**2 - second[name])
                 self.weights[name] -= rate * (first[name] / (1 - 0.9**step)) / (np.sqrt(second[name] / (1 - 0.999**step)) + 1e-8)
@@ -138,12 +192,11 @@ class Model:
     grams: np.ndarray
     network: Network
 
-    def inputs(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Two inputs per word of all texts, and the number of words per text."""
-        words, grams, starts, counts = read_words(texts)
-        if not len(words):
-            return np.zeros((0, INPUTS), np.float32), counts
-        return np.column_stack([self.words[words], np.maximum.reduceat(self.grams[grams], starts)]), counts
+    def evidence(self, read: Words) -> np.ndarray:
+        """How much each word, and its most telling run of characters, speaks for the toxic label."""
+        if not len(read.words):
+            return np.zeros((0, EVIDENCE), np.float32)
+        return np.column_stack([self.words[read.words], np.maximum.reduceat(self.grams[read.grams], read.starts)])
 
     def scores(self, texts: list[str]) -> np.ndarray:
         """The highest score of each text's windows; 0 for a text without words."""
@@ -153,14 +206,8 @@ class Model:
             while end < len(texts) and size + len(texts[end]) < GROUP:
                 size += len(texts[end])
                 end += 1
-            values, counts = self.inputs(texts[at:end])
-            starts, owners, ends = windows(counts)
-            best = np.zeros(end - at)
-            for cut in range(0, len(starts), 4096):
-                part = slice(cut, cut + 4096)
-                x, there = gather(values, starts[part], ends[part])
-                np.maximum.at(best, owners[part], self.network.forward(x, there)[0])
-            found.append(best)
+            read = read_words(texts[at:end])
+            found.append(self.network.best_windows(self.evidence(read), read)[0])
             at = end
         return np.concatenate(found) if found else np.zeros(0)
 
@@ -192,39 +239,52 @@ def _evidence(held: list[np.ndarray], toxic: np.ndarray, size: int, prior: float
     return (np.log((counts[1] + prior * rate) / (counts[0] + prior * (1 - rate))) - math.log(rate / (1 - rate))) / 4
 
 
-def fit(texts: list[str], toxic: list[int], share: float, folds: int = 4, seed: int = 0) -> Model | None:
+def _most_evidence(evidence: np.ndarray) -> int:
+    """The first word of a text's window with the most evidence."""
+    starts, _, ends = windows(np.array([len(evidence)]))
+    return starts[gather(evidence, starts, ends)[0].sum(2).max(0).argmax()]
+
+
+def fit(texts: list[str], toxic: list[int], share: float, folds: int = 4, rounds: int = 3, seed: int = 0) -> Model | None:
     """Learn from labelled texts; None unless both labels occur. `share` is how many of all texts
     are toxic, between 0 and 1; the given ones may hold either label more often.
 
     The network trains on inputs from evidence of other texts, as it will meet them in new ones.
-    A text is represented by its window with the most evidence, whatever its label."""
+    One window stands for a text, whatever its label: at first the one with the most evidence, then
+    in each further round the one that the network finds most toxic."""
     wanted = np.asarray(toxic, np.int64)
     if not 0 < wanted.sum() < len(wanted):
         return None
     read = [read_words([t]) for t in texts]
-    words, grams = ([np.unique(r[i]) for r in read] for i in range(2))
+    words, grams = ([np.unique(getattr(r, of)) for r in read] for of in ("words", "grams"))
     fold = np.random.default_rng(seed).permutation(len(texts)) % folds
-    learn = lambda rows: Model(*(_evidence([h[i] for i in rows], wanted[rows], 1 << bits) for h, bits in ((words, WORD_BITS), (grams, GRAM_BITS))), Network(seed))
-    chosen = []
+    network = Network(seed)
+    learn = lambda rows: Model(*(_evidence([h[i] for i in rows], wanted[rows], 1 << bits) for h, bits in ((words, WORD_BITS), (grams, GRAM_BITS))), network)
+    evidence = [np.zeros((0, EVIDENCE), np.float32)] * len(texts)
     for k in range(folds):
         others = learn(np.flatnonzero(fold != k))
         for i in np.flatnonzero(fold == k):
-            values, counts = others.inputs([texts[i]])
-            if len(values):
-                starts, _, ends = windows(counts)
-                x, there = gather(values, starts, ends)
-                top = x.sum(2).max(0).argmax()
-                chosen.append((x[:, top], there[:, top], wanted[i]))
-    model = learn(np.arange(len(texts)))
-    if len({y for *_, y in chosen}) == 2:
-        x, there = (np.stack([c[i] for c in chosen], axis=1) for i in range(2))
-        model.network.train(x, there, np.array([c[2] for c in chosen], np.float32))
+            evidence[i] = others.evidence(read[i])
+    rows = [i for i, r in enumerate(read) if len(r.words)]
+    if len(set(wanted[rows])) == 2:
+        labels = wanted[rows].astype(np.float32)
+        chosen = np.array([_most_evidence(evidence[i]) for i in rows])
+        for number in range(rounds):
+            given, shares, there = np.zeros((WINDOW, len(rows), EVIDENCE), np.float32), np.zeros((WINDOW, len(rows), 256), np.float16), np.zeros((WINDOW, len(rows)), bool)
+            for at in range(0, len(rows) if number else 0, 250):
+                part = rows[at : at + 250]
+                before = np.cumsum([0] + [len(evidence[i]) for i in part[:-1]])
+                chosen[at : at + 250] = network.best_windows(np.concatenate([evidence[i] for i in part]), read_words([texts[i] for i in part]))[1] - before
+            for n, (i, first) in enumerate(zip(rows, chosen, strict=True)):
+                last = min(first + WINDOW, len(evidence[i]))
+                given[: last - first, n], shares[: last - first, n], there[: last - first, n] = evidence[i][first:last], letter_shares(read[i], first, last), True
+            network.train(given, shares, there, labels, seed=number)
         # training saw both labels equally often; texts do not
-        model.network.weights["bias"] += np.float32(math.log(share / (1 - share)))
-    return model
+        network.weights["bias"] += np.float32(math.log(share / (1 - share)))
+    return learn(np.arange(len(texts)))
 
 
-def learn(texts: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_label: int = 2500, longest: int = 100_000) -> Model | None:
+def learn(texts: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_label: int = 2500, longest: int = 20_000) -> Model | None:
     """Fit on the texts of about `per_label` rows of each label (0 and 1) in `labels`, chosen by a
     hash of their key; None unless both labels occur. Scores follow the toxic share of all rows in
     `labels`, however many are chosen.

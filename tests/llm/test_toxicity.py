@@ -2,11 +2,11 @@ import random
 
 import numpy as np
 
-from larder.llm.toxicity import INPUTS, WINDOW, Network, learn, score, windows
+from larder.llm.toxicity import EVIDENCE, WINDOW, Network, learn, score, windows
 
 
-def loss(network, x, there, wanted):
-    p = network.forward(x, there)[0]
+def loss(network, evidence, shares, there, wanted):
+    p = network.forward(network.embed(evidence, shares), there)[0]
     return -np.mean(wanted * np.log(p) + (1 - wanted) * np.log(1 - p))
 
 
@@ -14,14 +14,15 @@ def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     network = Network(3)
     network.weights = {k: v.astype(float) for k, v in network.weights.items()}
-    x, there, wanted = rng.standard_normal((6, 5, INPUTS)), np.arange(6)[:, None] < np.array([6, 1, 3, 6, 4]), rng.integers(0, 2, 5)
-    for name, slope in network.gradients(x, there, wanted).items():
+    x, shares = rng.standard_normal((6, 5, EVIDENCE)), rng.random((6, 5, 256))
+    there, wanted = np.arange(6)[:, None] < np.array([6, 1, 3, 6, 4]), rng.integers(0, 2, 5)
+    for name, slope in network.gradients(x, shares, there, wanted).items():
         weights = network.weights[name]
         for at in list(np.ndindex(weights.shape))[:12]:
             kept, ends = weights[at], []
             for change in (1e-5, -1e-5):
                 weights[at] = kept + change
-                ends.append(loss(network, x, there, wanted))
+                ends.append(loss(network, x, shares, there, wanted))
             weights[at] = kept
             assert abs((ends[0] - ends[1]) / 2e-5 - slope[at]) < 1e-6
 
@@ -56,7 +57,7 @@ def test_learns_words_and_stems(spark, odd_documents):
 
 
 def test_sample_size_leaves_toxic_share(spark, monkeypatch):
-    monkeypatch.setattr(Network, "train", lambda *_: None)  # leaves the bias at its correction
+    monkeypatch.setattr(Network, "train", lambda *_, **__: None)  # leaves the bias at its correction
     # made-up texts, a tenth of them labelled toxic
     df = spark.range(1000).selectExpr("id AS doc_id", "concat('word', id % 50, ' and more') AS text", "int(id % 10 = 0) AS toxic")
     for per_label in (2500, 50):
