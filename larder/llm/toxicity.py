@@ -173,7 +173,7 @@ class Network:
         found["letters"] = shares.reshape(-1, 256).T @ inputs[..., EVIDENCE:].reshape(-1, LETTERS)
         return found
 
-    def train(self, evidence: np.ndarray, shares: np.ndarray, there: np.ndarray, wanted: np.ndarray, steps: int = 200, batch: int = 256, rate: float = 0.01, seed: int = 0) -> None:
+    def train(self, evidence: np.ndarray, shares: np.ndarray, there: np.ndarray, wanted: np.ndarray, steps: int = 150, batch: int = 256, rate: float = 0.01, seed: int = 0) -> None:
         """Adam over random batches with as many toxic as other windows."""
         rng = np.random.default_rng(seed)
         sides = [np.flatnonzero(wanted == y) for y in (0, 1)]
@@ -245,7 +245,7 @@ def _most_evidence(evidence: np.ndarray) -> int:
     return starts[gather(evidence, starts, ends)[0].sum(2).max(0).argmax()]
 
 
-def fit(texts: list[str], toxic: list[int], share: float, folds: int = 4, rounds: int = 3, seed: int = 0) -> Model | None:
+def fit(texts: list[str], toxic: list[int], share: float, folds: int = 4, rounds: int = 2, seed: int = 0) -> Model | None:
     """Learn from labelled texts; None unless both labels occur. `share` is how many of all texts
     are toxic, between 0 and 1; the given ones may hold either label more often.
 
