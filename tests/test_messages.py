@@ -113,3 +113,20 @@ def test_deleted_user_document_hides_older_save(spark):
     at = lambda d: sorted(r.user_id for r in S.current_user_docs(log, F.lit(d).cast("timestamp_ntz")).collect())
     assert at(dt.datetime(2024, 1, 2)) == ["u1"]
     assert at(dt.datetime(2024, 1, 6)) == []
+
+
+def test_messages_are_shuffled_once_to_be_enriched(spark):
+    limits = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    for limit in limits:
+        spark.conf.set(limit, "-1")
+    try:
+        m = S.assign_day_batches(spark.createDataFrame([(1, msg(), LOAD)], "seq bigint, value string, kafka_ts timestamp_ntz"))
+        docs = spark.createDataFrame([], DOC_LOG_SCHEMA)
+        plan = S.assess(S.slim(S.decode(m)), docs, docs)._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+        )
+    finally:
+        for limit in limits:
+            spark.conf.unset(limit)
+    exchanges = [step for step in plan.split("\n\n") if ") Exchange\n" in step]
+    assert len(exchanges) > 3 and sum("statuses#" in step for step in exchanges) == 1
