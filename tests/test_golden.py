@@ -115,6 +115,13 @@ def test_marts(batches):
     assert cat(second) == [("u1", "Drink", 1), ("u1", "Soup", 2)]
 
 
+def test_recounts_that_find_nothing_new_are_no_writes(batches):
+    products, categories = batches[1].mart_writes
+    # Ann's order of Ramen is counted again with the second batch, and is as it was
+    assert sorted((r.product_id, r.load_ts) for r in products.collect()) == [("p1", LOAD_1), ("p1", LOAD_2), ("p2", LOAD_1), ("p3", LOAD_2)]
+    assert sorted((r.category_name, r.load_ts) for r in categories.collect()) == [("Drink", LOAD_2), ("Soup", LOAD_1), ("Soup", LOAD_2)]
+
+
 def test_events(batches):
     ev = batches[1].closed_order_events().select("seq", "object_id", F.size("products").alias("n")).collect()
     assert sorted((r.object_id, r.n) for r in ev) == [(1, 3), (2, 2), (3, 0)]
