@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import types as T
 
-from larder.operators.quality import warehouse_violations
+from larder.operators.quality import checked_part, warehouse_violations
 from larder.session import checkpoint_root
 from larder.sources.commits import read_attempts, write_attempt
 from larder.sources.messages import from_broker
@@ -82,3 +82,6 @@ def test_each_constraint_reports_its_seeded_fault(spark):
         ("s_product_names", "one_open_version"): 1,
         ("user_product_counters", "order_cnt >= 0"): 1,
     }
+    parts = {name: checked_part(name, table) for name, table in tables.items()}
+    assert {(r.table_name, r.rule): r.violations for r in warehouse_violations(parts).collect()} == found
+    assert dict(parts["order_events"].dtypes) == {"object_id": "string", "payload": "boolean"}
