@@ -120,6 +120,16 @@ def test_category_changes_compare_with_the_last_save_that_lists_the_product(spar
     assert rows(found) == [("r", "p", at(3), "a", "b")]
 
 
+def exchanges(df):
+    """Shuffles in a plan, before any is found to be the same as another."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_category_changes_shuffle_documents_once(spark):
+    saves = spark.createDataFrame([], "doc_key string, doc string, saved_at timestamp_ntz")
+    assert exchanges(R.menu_category_changes(saves)) == 1
+
+
 def test_rename_history_and_snapshot(spark):
     at = lambda day: D(2024, 1, day)
     names = spark.createDataFrame([("p", "new", at(3)), ("p", "old", at(1)), ("p", "old", at(5)), ("q", "one", at(1))], "product_id string, productname string, start_dt timestamp_ntz")
