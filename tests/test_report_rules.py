@@ -130,6 +130,11 @@ def test_category_changes_shuffle_documents_once(spark):
     assert exchanges(R.menu_category_changes(saves)) == 1
 
 
+def test_cohorts_read_the_orders_once(spark, headers):
+    plan = R.user_cohort_retention(headers)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Scan ExistingRDD") == 1 and "Join" not in plan
+
+
 def test_rename_history_and_snapshot(spark):
     at = lambda day: D(2024, 1, day)
     names = spark.createDataFrame([("p", "new", at(3)), ("p", "old", at(1)), ("p", "old", at(5)), ("q", "one", at(1))], "product_id string, productname string, start_dt timestamp_ntz")
