@@ -4,6 +4,7 @@ import datetime as dt
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.operators.quality import checked_part, warehouse_violations
@@ -26,6 +27,21 @@ def test_the_latest_attempt_counts_even_without_rows(spark, tmp_path):
     assert read() == [(1, 3)]
 
 
+def test_the_rows_of_one_load_are_read_by_many_tasks(spark, tmp_path):
+    place = str(tmp_path / "table")
+    write_attempt(spark.range(1000).selectExpr("id AS k", "'v' AS v").repartition(4), place, 0)
+    size, broadcast = "spark.sql.files.maxPartitionBytes", "spark.sql.autoBroadcastJoinThreshold"
+    before = {key: spark.conf.get(key) for key in (size, broadcast)}
+    try:
+        spark.conf.set(size, "4k")
+        spark.conf.set(broadcast, "-1")
+        tasks = read_attempts(spark, place, SCHEMA).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert len(tasks) >= 4 and sum(t["count"] for t in tasks) == 1000
+
+
 def test_only_a_missing_path_is_an_empty_table(spark):
     with pytest.raises(Exception, match="nowhere"):
         read_attempts(spark, "nowhere://host/table", SCHEMA)
