@@ -9,6 +9,7 @@ from larder.functions.columns import open_end
 from larder.operators.temporal import event_intervals, join_as_of
 from larder.operators.vault import load_hub, load_scd2, upsert_changes, valid_versions
 from larder.plans import marts as M
+from larder.plans.vault import status_writes
 
 D = dt.datetime
 
@@ -118,3 +119,15 @@ def test_scd2_reloads_and_split_days(spark):
         split, _ = load(table, [(1, ts(24), later)])
         whole = load_scd2(None, spark.createDataFrame([(1, ts(0), "a"), (2, ts(0), "x"), (1, ts(24), later)], schema), "k", ["v"])
         assert sorted(map(tuple, split.select(*cols).collect())) == sorted(map(tuple, whole.select(*cols).collect()))
+
+
+def test_status_timelines_need_no_shuffle(spark):
+    """Statuses made up for the test: newest first, two at one instant."""
+    at = lambda minute: dt.datetime(2024, 1, 1, 10, minute)
+    sent = [("CLOSED", "2024-01-01 10:30:00"), ("OPEN", "2024-01-01 10:00:00"), ("COOKING", "2024-01-01 10:00:00")]
+    feed = spark.createDataFrame([(1, at(59), sent), (2, at(59), None), (3, at(59), [])], "order_id long, load_ts timestamp_ntz, statuses array<struct<status string, dttm string>>")
+    writes = status_writes(feed)
+    assert sorted(map(tuple, writes.collect()), key=lambda r: r[4]) == [
+        (1, at(59), at(30) - dt.timedelta(seconds=1), "COOKING", at(0)), (1, at(59), dt.datetime(4000, 1, 1), "CLOSED", at(30)),
+    ]
+    assert "Exchange" not in writes._jdf.queryExecution().executedPlan().toString()
