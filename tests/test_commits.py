@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from larder.operators.quality import checked_part, warehouse_violations
 from larder.session import checkpoint_root
 from larder.sources.commits import read_attempts, write_attempt
+from larder.sources.history import Change, TableHistory
 from larder.sources.messages import from_broker
 from larder.sources.warehouse import TableStore
 
@@ -42,6 +43,21 @@ def test_the_rows_of_one_load_are_read_by_many_tasks(spark, tmp_path):
     assert len(tasks) >= 4 and sum(t["count"] for t in tasks) == 1000
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path):
+    store, key = TableHistory(spark, str(tmp_path), buckets=1), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    orders = spark.range(20_000).selectExpr("id AS order_id", "timestamp_ntz'2024-01-01' AS load_dt", "timestamp_ntz'2024-01-01' AS order_dt", "timestamp_ntz'2024-01-01' AS written_at")
+    change = Change(dt.datetime(2024, 1, 1))
+    try:
+        spark.conf.set(key, "16k")
+        store.write(change, "h_order", orders.repartition(8))
+    finally:
+        spark.conf.set(key, before)
+    store.commit(change)
+    assert store.read("h_order").count() == 20_000
+    assert len(list(tmp_path.glob("h_order/commit=*/bucket=0/*.parquet"))) > 1
+
+
 def test_only_a_missing_path_is_an_empty_table(spark):
     with pytest.raises(Exception, match="nowhere"):
         read_attempts(spark, "nowhere://host/table", SCHEMA)
