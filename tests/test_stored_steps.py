@@ -5,6 +5,8 @@ import json
 from pyspark.sql import functions as F
 
 from larder import entrypoints as E
+from larder.operators import quality as Q
+from larder.plans import vault as V
 from larder.plans.staging import canonical_json
 from larder.sources.messages import read_messages
 from larder.sources.warehouse import TableStore
@@ -46,3 +48,11 @@ def test_the_vault_job_publishes_events_and_the_mart_job_stores_marts(spark, sma
     for mart in ("user_product_counters", "user_category_counters"):
         assert same(store.read(mart), wanted.table(mart).select(*store.read(mart).columns)), mart
         assert inserted[mart] == store.read(mart).count()
+
+
+def test_change_counts_compute_each_table_once(spark, smallest):
+    kept = []
+    wh = E.warehouse(spark, smallest, lambda rows, name: kept.append(name) or spark.createDataFrame([], rows.schema))
+    Q.batch_change_counts(wh)
+    tables = set(V.VAULT_TABLES) - {"s_order_status"}  # its writes are counted straight from the feed
+    assert sorted(kept) == sorted([*tables, "assessed", "feed", "product-ranges", "category-ranges"])
