@@ -56,3 +56,10 @@ def test_change_counts_compute_each_table_once(spark, smallest):
     Q.batch_change_counts(wh)
     tables = set(V.VAULT_TABLES) - {"s_order_status"}  # its writes are counted straight from the feed
     assert sorted(kept) == sorted([*tables, "assessed", "feed", "product-ranges", "category-ranges"])
+
+
+def test_second_load_of_a_batch_is_compared_once(spark, smallest):
+    kept = []
+    wh = E.warehouse(spark, smallest, lambda rows, name: kept.append(name) or spark.createDataFrame([], rows.schema))
+    Q.rerun_last_batch(wh)
+    assert len(kept) == len(set(kept)) and {*V.VAULT_TABLES, *(f"changed-{t}" for t in V.VAULT_TABLES)} <= set(kept)
