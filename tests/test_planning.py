@@ -56,6 +56,15 @@ def test_suggestions_equal_a_recount(spark):
     assert got == wanted and len(got) > 20
 
 
+def test_numbers_stand_for_ids_in_their_order(spark):
+    ids = ["b", "a", None, "ä", "B", "", "b", "a1", "z"]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(ids)], "n long, id string").repartition(5)
+    numbers = spark.createDataFrame(P.numbered(rows, "id").collect())
+    assert [r.id for r in numbers.orderBy("number").collect()] == ["", "B", "a", "a1", "b", "z", "ä"]
+    back = P.by_id(P.by_number(rows, numbers, "id"), numbers, "id").select("n", "id")
+    assert sorted(map(tuple, back.collect())) == [(i, x) for i, x in enumerate(ids) if x is not None]
+
+
 def test_forecast_beats_a_flat_one_and_ignores_the_future(spark, data_root):
     headers = E.order_headers(spark, os.path.join(data_root, "sf0.01")).select("restaurant_id", "order_dt").cache()
     rows = P.forecast_orders(headers, "2024-03-25").collect()
