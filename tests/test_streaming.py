@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from larder import entrypoints as E
+from larder.plans import staging as S
 from larder.plans.staging import canonical_json
 from larder.plans.vault import VAULT_TABLES
 from larder.plans.warehouse import MARTS
@@ -72,3 +73,21 @@ def test_a_rejected_message_can_stop_the_stream(spark, smallest, tmp_path):
         with pytest.raises(StreamingQueryException, match="message -5 was rejected: unreadable"):
             run()
     assert len(published) == 1 and store.rows("enriched_messages").count() == 20
+
+
+def test_document_logs_are_resolved_once_for_all_micro_batches(spark, smallest, monkeypatch):
+    calls, resolve = [], S.document_versions
+    monkeypatch.setattr(S, "document_versions", lambda *logs: calls.append(logs) or resolve(*logs))
+    job = E._run_order_streams(spark, smallest, ("stage",), 400)
+    assert job.store.rows("quarantine").select("batch_id").distinct().count() >= 2
+    assert len(calls) == 1
+
+
+def test_versions_named_in_messages_are_all_that_these_need(spark, smallest):
+    t = read_inputs(spark, smallest)
+    messages = S.decode(S.assign_day_batches(t["order_messages"].where("seq % 9 = 0"))).drop("_v")
+    versions = S.document_versions(t["user_docs"], t["restaurant_docs"])
+    named = versions.named_in(messages)
+    assert 0 < named.menus.count() < versions.menus.count()
+    some, every = (S.assess_by_versions(messages, v) for v in (named, versions))
+    assert some.exceptAll(every).isEmpty() and every.exceptAll(some).isEmpty()
